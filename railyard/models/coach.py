@@ -110,7 +110,7 @@ def sized(demand: Column) -> tuple[Column, Column, Column]:
     d is the prediction floored at 0; coaches = ceil(d / 0.85 / 60) clamped to
     8..24; occupancy = d / (coaches x 60) x 100, rounded half to even to 1 decimal.
     """
-    d = F.greatest(F.lit(0.0), demand)
+    d = F.when(demand.isNotNull(), F.greatest(F.lit(0.0), demand))
     coaches = F.least(F.greatest(F.ceil(d / TARGET_LOAD / SEATS_PER_COACH), F.lit(MIN_COACHES)), F.lit(MAX_COACHES))
     coaches = coaches.cast("int")
     occ = round_half_even(d / (coaches * SEATS_PER_COACH) * 100, 1)
