@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railyard.schema import SCHEMAS
 
@@ -42,9 +44,23 @@ CSV_OPTIONS = {
 }
 
 
+# Quoted empty fields ("") are read as this private-use character and turned
+# back into empty strings, because unquoted empty fields already mean null.
+_EMPTY_MARK = "\ue000"
+
+
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headed CSV folder written by ``write_table`` with table ``name``'s schema."""
-    return spark.read.schema(SCHEMAS[name]).options(**CSV_OPTIONS).csv(path)
+    """Read a headed CSV folder written by ``write_table`` with table ``name``'s schema.
+
+    Empty fields read as null and quoted empty fields as empty strings.
+    """
+    schema = SCHEMAS[name]
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    fixed = {
+        f.name: F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+        for f in schema.fields if isinstance(f.dataType, T.StringType)
+    }
+    return df.withColumns(fixed)
 
 
 def read_departures_csv(spark: SparkSession, path: str) -> DataFrame:
