@@ -57,10 +57,10 @@ def forecast_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_demand(spark: SparkSession, root: str, rejected_path: str | None = None) -> DataFrame:
-    """Predicted passengers per request and day; unknown-route requests optionally written out."""
+    """Predicted passengers per request and day; requests on unknown routes are written to
+    ``rejected_path`` (default: a new folder under the checkpoint folder)."""
     scored, rejected = forecast.forecast_demand(models_for(spark, root).demand, forecast_grid(spark, root))
-    if rejected_path:
-        write_table(rejected, rejected_path, mode="overwrite")
+    write_table(rejected, rejected_path or scratch_path(spark, "rejected-requests"))
     return scored
 
 
@@ -75,18 +75,22 @@ def forecast_occupancy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet",
-                    mode: str = "overwrite") -> DataFrame:
-    """The forecast job: grid, scores, band, occupancy and level; writes the table when ``out`` is given.
+                    mode: str = "errorifexists") -> DataFrame:
+    """The forecast job: grid, scores, band, occupancy and level, written as a table.
 
-    With ``out``, rejected requests go to ``<out>_rejected``.
+    The forecast goes to ``out`` (default: a new folder under the checkpoint
+    folder) and requests on unknown routes to ``<out>_rejected``; the written
+    forecast is returned.
     """
     table, rejected = forecast.demand_forecast(
         models_for(spark, root).demand, tables.raw(spark, root, "forecast_requests"), tables.raw(spark, root, "routes")
     )
-    if out:
-        write_table(table, out, fmt, mode)
-        write_table(rejected, f"{out.rstrip('/')}_rejected", fmt, mode)
-    return table
+    out = (out or scratch_path(spark, "forecast")).rstrip("/")
+    write_table(table, out, fmt, mode)
+    write_table(rejected, f"{out}_rejected", fmt, mode)
+    if fmt == "csv":
+        return spark.read.schema(table.schema).option("header", "true").csv(out)
+    return spark.read.schema(table.schema).parquet(out)
 
 
 def actual_vs_predicted(spark: SparkSession, root: str, n: int = 500, seed: int = 1) -> DataFrame:
@@ -115,10 +119,10 @@ def fit_coach_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recommend_coaches(spark: SparkSession, root: str, rejected_path: str | None = None) -> DataFrame:
-    """Coach recommendation per requested slot; unknown-route slots optionally written out."""
+    """Coach recommendation per requested slot; slots on unknown routes are written to
+    ``rejected_path`` (default: a new folder under the checkpoint folder)."""
     recs, rejected = coach.recommend_coaches(models_for(spark, root).coach, tables.raw(spark, root, "coach_slots"))
-    if rejected_path:
-        write_table(rejected, rejected_path, mode="overwrite")
+    write_table(rejected, rejected_path or scratch_path(spark, "rejected-slots"))
     return recs
 
 
@@ -135,12 +139,12 @@ def route_allocation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def timetable_coach_plan(spark: SparkSession, root: str, rejected_path: str | None = None) -> DataFrame:
-    """Coach plan for every planned service; unknown-route services optionally written out."""
+    """Coach plan for every planned service; services on unknown routes are written to
+    ``rejected_path`` (default: a new folder under the checkpoint folder)."""
     plan, rejected = allocation.timetable_coach_plan(
         models_for(spark, root).coach, tables.raw(spark, root, "timetable"), tables.raw(spark, root, "holidays")
     )
-    if rejected_path:
-        write_table(rejected, rejected_path, mode="overwrite")
+    write_table(rejected, rejected_path or scratch_path(spark, "rejected-services"))
     return plan
 
 
