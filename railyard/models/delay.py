@@ -18,6 +18,10 @@ from railyard.models.features import (
 # Boosting size and shape: 100 rounds of depth-4 trees at learning rate 0.1, seed 42.
 BOOSTING = dict(maxIter=100, maxDepth=4, stepSize=0.1, seed=42, maxBins=64)
 
+# Execution settings that change speed, not the model.  The trees are shallow,
+# so re-walking them is cheaper than caching and checkpointing node ids.
+TRAINING = dict(cacheNodeIds=False, maxMemoryInMB=512)
+
 # Minutes of delay above which a departure counts as delayed.
 DELAYED_ABOVE = 5
 
@@ -67,8 +71,7 @@ def fit_delay_model(dep: DataFrame, encoder: FeatureEncoder | None = None, **ove
     train = stable_layout(train.select("train_id", "route_id", "day_of_week", "delayed", *_RAW))
     assembler = VectorAssembler(inputCols=DELAY_FEATURES, outputCol="features")
     encoded = assembler.transform(encoder.transform(train)).withColumn("delayed", F.col("delayed").cast("double"))
-    gbt = GBTClassifier(labelCol="delayed", featuresCol="features", cacheNodeIds=True,
-                        maxMemoryInMB=512, **{**BOOSTING, **overrides})
+    gbt = GBTClassifier(labelCol="delayed", featuresCol="features", **{**BOOSTING, **TRAINING, **overrides})
     fitted = gbt.fit(encoded)
     return DelayModel(PipelineModel([*encoder.stages(), assembler, fitted]), encoder)
 

@@ -22,6 +22,10 @@ from railyard.models.features import (
 # leaf, every feature considered at each split, seed 42.
 FOREST = dict(numTrees=150, maxDepth=10, minInstancesPerNode=4, featureSubsetStrategy="all", seed=42)
 
+# Execution settings that change speed, not the model: node-id caching and the
+# memory for split statistics (more nodes split per pass over the data).
+TRAINING = dict(cacheNodeIds=True, maxMemoryInMB=512)
+
 
 @dataclass
 class DemandModel:
@@ -65,7 +69,7 @@ def fit_demand_model(dep: DataFrame, encoder: FeatureEncoder | None = None, **ov
     assembler = VectorAssembler(inputCols=DEMAND_FEATURES, outputCol="features")
     encoded = assembler.transform(encoder.transform(train))
     forest = RandomForestRegressor(labelCol="passenger_count", featuresCol="features",
-                                   cacheNodeIds=True, maxMemoryInMB=512, **{**FOREST, **overrides})
+                                   **{**FOREST, **TRAINING, **overrides})
     fitted = forest.fit(encoded)
     return DemandModel(PipelineModel([*encoder.stages(), assembler, fitted]), encoder)
 

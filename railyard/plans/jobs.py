@@ -84,7 +84,8 @@ def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None, ro
     reports = spark.read.schema(SCHEMAS["delay_reports"]).parquet(f"{out}/delay_reports")
     route_dim = tables.raw(spark, root, "routes")
 
-    models = ModelSet(dep, key=f"{out}/departures")
+    # Keyed by the source, so models already fitted on this feed are reused.
+    models = ModelSet(dep, key=f"{root.rstrip('/')}/departures")
     if models_folder:
         models.use_saved(spark, models_folder)
 

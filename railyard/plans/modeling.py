@@ -6,10 +6,9 @@ unfiltered clean departures and shared by every job below.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railyard.functions.joins import with_one_row
 from railyard.models import allocation, coach, delay, demand, features, forecast, metrics
 from railyard.models.store import ModelSet, training_summary
 from railyard.operators import topk
@@ -160,26 +159,32 @@ def train_models(spark: SparkSession, root: str, folder: str | None = None) -> D
 
 
 def model_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Holdout quality of the demand and delay models, one row per (model, metric, class)."""
+    """Holdout quality of the demand and delay models, one row per (model, metric, class).
+
+    Each model's holdout is scored once; the metric rows are unpivoted from
+    the one-row and two-row metric tables with ``explode``.
+    """
     m = models_for(spark, root)
     reg = metrics.regression_metrics(demand.holdout_predictions(m.demand, m.dep))
-    cls = metrics.classification_metrics(delay.holdout_scores(m.delay, m.dep))
     reg_rows = reg.select(F.explode(F.array(
         F.struct(F.lit("mae").alias("metric"), F.col("mae").alias("value")),
         F.struct(F.lit("r2").alias("metric"), F.col("r2").alias("value")),
     )).alias("m"), "rows").select(
         F.lit("demand").alias("model"), "m.metric", F.lit("all").alias("class"), "m.value", "rows"
     )
-    n_delay = cls.agg(F.sum("support").alias("rows"))
-    per_class = cls.select("class", F.explode(F.array(
-        F.struct(F.lit("precision").alias("metric"), F.col("precision").alias("value")),
-        F.struct(F.lit("recall").alias("metric"), F.col("recall").alias("value")),
-        F.struct(F.lit("f1").alias("metric"), F.col("f1").alias("value")),
-        F.struct(F.lit("support").alias("metric"), F.col("support").cast("double").alias("value")),
-    )).alias("m"))
-    per_class = with_one_row(per_class, n_delay).select(F.lit("delay").alias("model"), "m.metric", "class", "m.value", "rows")
-    acc = with_one_row(cls.where(F.col("class") == "Delayed"), n_delay).select(
-        F.lit("delay").alias("model"), F.lit("accuracy").alias("metric"), F.lit("all").alias("class"),
-        F.col("accuracy").alias("value"), "rows",
+    cls = metrics.classification_metrics(delay.holdout_scores(m.delay, m.dep))
+    cls = cls.withColumn("rows", F.sum("support").over(Window.partitionBy()))
+
+    def metric(name, value, cls_name=None):
+        return F.struct(F.lit(name).alias("metric"), (F.lit(cls_name) if cls_name else F.col("class")).alias("class"),
+                        value.cast("double").alias("value"))
+
+    per_class = F.array(
+        metric("precision", F.col("precision")), metric("recall", F.col("recall")),
+        metric("f1", F.col("f1")), metric("support", F.col("support")),
+        F.when(F.col("class") == metrics.CLASS_NAMES[1], metric("accuracy", F.col("accuracy"), "all")),
+    )
+    cls_rows = cls.select(F.explode(F.filter(per_class, lambda x: x.isNotNull())).alias("m"), "rows").select(
+        F.lit("delay").alias("model"), "m.metric", "m.class", "m.value", "rows"
     )
-    return reg_rows.unionByName(per_class).unionByName(acc)
+    return reg_rows.unionByName(cls_rows)
