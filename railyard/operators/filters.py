@@ -35,7 +35,7 @@ def trailing_window(dep: DataFrame, days: int = 60) -> DataFrame:
     main scan, so on a date-partitioned table only the window's partitions are
     read.
     """
-    last = dep.select(F.max("date")).scalar()
-    first = dep.select(F.min("date")).scalar()
-    start = F.greatest(first, F.date_sub(last, days))
+    bounds = dep.select(F.struct(F.min("date").alias("first"), F.max("date").alias("last"))).scalar()
+    last = bounds.getField("last")
+    start = F.greatest(bounds.getField("first"), F.date_sub(last, days))
     return dep.where((F.col("date") >= start) & (F.col("date") <= last))
