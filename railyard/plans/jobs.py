@@ -61,7 +61,7 @@ def write_operational_tables(spark: SparkSession, root: str, out: str | None = N
     write_table(tables.departures(spark, root), f"{out}/departures", fmt, mode)
     dep = _read_back(spark, f"{out}/departures", "departures", fmt)
     write_table(platforms.platform_daily(dep), f"{out}/platform_daily", fmt, mode)
-    write_table(delays.delay_records(dep, tables.delay_reports(spark, root)), f"{out}/delays", fmt, mode)
+    write_table(delays.delay_records(dep, tables.report_causes(spark, root)), f"{out}/delays", fmt, mode)
     return _written(spark, [("departures", f"{out}/departures", "departures"),
                             ("platform_daily", f"{out}/platform_daily", "platform_daily"),
                             ("delays", f"{out}/delays", "delays")], fmt)

@@ -149,7 +149,7 @@ def busiest_platform(spark: SparkSession, root: str) -> DataFrame:
 
 def delay_records(spark: SparkSession, root: str) -> DataFrame:
     """Late departures with each reported cause."""
-    return delays.delay_records(tables.departures(spark, root), tables.delay_reports(spark, root))
+    return delays.delay_records(tables.departures(spark, root), tables.report_causes(spark, root))
 
 
 def delay_causes(spark: SparkSession, root: str) -> DataFrame:

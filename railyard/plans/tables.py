@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railyard.operators.ingest import clean_delay_reports, clean_departures
+from pyspark.sql import functions as F
+
+from railyard.operators.ingest import canonical_cause, clean_delay_reports, clean_departures
 from railyard.sources.tables import read_table
 
 
@@ -27,3 +29,13 @@ def departures(spark: SparkSession, root: str) -> DataFrame:
 def delay_reports(spark: SparkSession, root: str) -> DataFrame:
     """Clean delay reports derived from the raw reports under ``root``."""
     return clean_delay_reports(read_table(spark, root, "delay_reports"))
+
+
+def report_causes(spark: SparkSession, root: str) -> DataFrame:
+    """(train_id, canonical cause) of every report, repeats included.
+
+    Enough for anything that only needs the *set* of causes per train, and
+    it skips the report_id de-duplication shuffle.
+    """
+    reports = read_table(spark, root, "delay_reports")
+    return reports.select("train_id", canonical_cause(F.col("cause")).alias("cause"))
