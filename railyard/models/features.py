@@ -16,6 +16,7 @@ from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railyard.operators.ingest import with_clean
 from railyard.operators.topk import seeded_hash
 
 # Hex digests below this bound form the test side: 0x33333333 / 2^32 = 20%.
@@ -108,3 +109,18 @@ def stable_layout(df: DataFrame, key: str = "train_id") -> DataFrame:
     """Fix partitioning and in-partition order so seeded fits repeat exactly."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
     return df.repartition(n, key).sortWithinPartitions(key)
+
+
+# Reference SQL: alphabetical 0-based codes over all clean rows, and the hash split.
+ENCODE_FEATURES_SQL = with_clean("""
+WITH r AS (SELECT route_id, CAST(row_number() OVER (ORDER BY route_id) - 1 AS INTEGER) AS code
+           FROM (SELECT DISTINCT route_id FROM clean)),
+d AS (SELECT day_of_week, CAST(row_number() OVER (ORDER BY day_of_week) - 1 AS INTEGER) AS code
+      FROM (SELECT DISTINCT day_of_week FROM clean))
+SELECT c.train_id, r.code AS route_encoded, d.code AS day_of_week_num
+FROM clean c JOIN r ON r.route_id = c.route_id JOIN d ON d.day_of_week = c.day_of_week
+""")
+
+HOLDOUT_SPLIT_SQL = with_clean(
+    f"SELECT train_id, md5('42:' || CAST(train_id AS VARCHAR)) < '{TEST_BOUND}' AS is_test FROM clean"
+)

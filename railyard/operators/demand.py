@@ -34,7 +34,9 @@ def route_summary(dep: DataFrame) -> DataFrame:
     )
 
 
-ROUTE_SUMMARY_SQL = with_clean(f"""
+def route_summary_sql(source: str = "clean") -> str:
+    """Reference SQL body of the route summary over the relation ``source``."""
+    return f"""
 SELECT route_id,
        {sqlf.rounded_mean('passenger_count', 0, 1)} AS avg_passengers,
        {sqlf.rounded_mean('occupancy_pct', 1, 1)} AS avg_occupancy,
@@ -42,8 +44,16 @@ SELECT route_id,
        {sqlf.rounded_mean('delay_minutes', 0, 1)} AS avg_delay,
        count(*) AS total_trains,
        {sqlf.rounded_mean('on_time', 0, 1)} AS on_time_rate
-FROM clean GROUP BY route_id
-""")
+FROM {source} GROUP BY route_id
+"""
+
+
+ROUTE_SUMMARY_SQL = with_clean(route_summary_sql())
+
+TRAILING_BOUNDS_CTE = """bounds AS (SELECT min(date) AS first_, max(date) AS last_ FROM clean),
+windowed AS (SELECT c.* FROM clean c, bounds b WHERE c.date >= greatest(b.first_, b.last_ - 60) AND c.date <= b.last_)"""
+
+DEFAULT_ROUTE_HEALTH_SQL = with_clean(f"WITH {TRAILING_BOUNDS_CTE}\n{route_summary_sql('windowed')}")
 
 
 def dataset_profile(dep: DataFrame) -> DataFrame:
@@ -139,6 +149,13 @@ def monthly_demand(dep: DataFrame) -> DataFrame:
     )
 
 
+MONTHLY_DEMAND_SQL = with_clean(
+    "SELECT month, CASE WHEN month BETWEEN 1 AND 12 THEN "
+    "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'][month] END AS month_name, "
+    "avg(passenger_count) AS avg_passengers FROM clean GROUP BY month"
+)
+
+
 def route_demand_share(dep: DataFrame) -> DataFrame:
     """Each route's share of the sum of the routes' rounded mean passengers."""
     summary = route_summary(dep).select("route_id", "avg_passengers")
@@ -148,6 +165,15 @@ def route_demand_share(dep: DataFrame) -> DataFrame:
     )
 
 
+ROUTE_DEMAND_SHARE_SQL = with_clean(f"""
+WITH rs AS ({route_summary_sql()})
+SELECT route_id, avg_passengers,
+       CASE WHEN avg_passengers IS NOT NULL AND sum(avg_passengers) OVER () <> 0
+            THEN avg_passengers / sum(avg_passengers) OVER () END AS share
+FROM rs
+""")
+
+
 def class_occupancy(dep: DataFrame) -> DataFrame:
     """Mean occupancy per coach class; rows without a class are dropped."""
     return dep.where(F.col("coach_class").isNotNull()).groupBy("coach_class").agg(
@@ -192,6 +218,12 @@ def holiday_hourly_demand(dep: DataFrame) -> DataFrame:
     )
 
 
+HOLIDAY_HOURLY_DEMAND_SQL = with_clean(
+    "SELECT CASE WHEN is_holiday = 1 THEN 'Holiday' ELSE 'Weekday' END AS day_type, departure_hour, "
+    "avg(passenger_count) AS avg_passengers FROM clean GROUP BY ALL"
+)
+
+
 def holiday_uplift(dep: DataFrame) -> DataFrame:
     """Mean occupancy on holidays and on other days, and their difference, in one pass."""
     occ = F.col("occupancy_pct")

@@ -14,7 +14,8 @@ from railyard.functions.joins import broadcast_if_small
 from railyard.functions.levels import demand_level as _demand_level
 from railyard.functions.levels import occupancy_status as _occupancy_status
 from railyard.functions.numeric import rounded_ratio
-from railyard.operators.ingest import normalise_route
+from railyard.functions import sqltext as sqlf
+from railyard.operators.ingest import _route_sql, normalise_route, with_clean
 
 # Distance assumed for a route that is unknown or has no distance.
 DEFAULT_DISTANCE_KM = 800
@@ -150,3 +151,71 @@ def expected_demand(timetable: DataFrame, routes: DataFrame, hour_profile: DataF
         "service_id", "route_id", "expected_demand",
         occupancy_pct(F.col("expected_demand"), F.col("__capacity")).alias("expected_occupancy"),
     )
+
+
+# Reference SQL (DuckDB) for the enrichment jobs.
+WITH_CALENDAR_SQL = """
+SELECT service_id, dayname(service_date) AS day_of_week, CAST(isodow(service_date) - 1 AS INTEGER) AS weekday_num,
+       CAST(month(service_date) AS INTEGER) AS month,
+       CASE WHEN isodow(service_date) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       TRY_CAST(split_part(departure_time, ':', 1) AS INTEGER) AS departure_hour
+FROM timetable
+"""
+
+
+def _occupancy_sql(passengers: str, capacity: str) -> str:
+    return (f"CASE WHEN {passengers} IS NULL OR {capacity} IS NULL THEN NULL WHEN {capacity} = 0 THEN 0.0 "
+            f"ELSE {sqlf.rounded_ratio(f'{passengers} * 100', capacity, 1)} END")
+
+
+WITH_OCCUPANCY_SQL = with_clean(
+    f"SELECT train_id, num_coaches * 60 AS seat_capacity, {_occupancy_sql('passenger_count', 'num_coaches * 60')} "
+    "AS occupancy_pct FROM clean"
+)
+
+WITH_PUNCTUALITY_SQL = with_clean(
+    "SELECT train_id, CAST(delay_minutes = 0 AS INTEGER) AS on_time, CAST(delay_minutes > 5 AS INTEGER) AS delayed "
+    "FROM clean"
+)
+
+DEMAND_LEVEL_SQL = with_clean(
+    "SELECT train_id, occupancy_pct, CASE WHEN occupancy_pct IS NULL THEN NULL WHEN occupancy_pct >= 95 THEN 'CRITICAL' "
+    "WHEN occupancy_pct >= 80 THEN 'HIGH' WHEN occupancy_pct >= 60 THEN 'MEDIUM' ELSE 'LOW' END AS demand_level FROM clean"
+)
+
+OCCUPANCY_STATUS_SQL = with_clean(
+    "SELECT train_id, occupancy_pct, CASE WHEN occupancy_pct IS NULL THEN NULL WHEN occupancy_pct >= 95 THEN 'red' "
+    "WHEN occupancy_pct >= 80 THEN 'amber' ELSE 'green' END AS status FROM clean"
+)
+
+_ROUTES_SQL = f"(SELECT {_route_sql('route_id')} AS rid, source, destination, distance_km, base_demand FROM routes)"
+
+WITH_ROUTE_SQL = with_clean(f"""
+SELECT c.train_id, c.route_id, coalesce(r.source || ' → ' || r.destination, c.route_id) AS route_name,
+       r.source, r.destination, coalesce(r.distance_km, 800) AS distance_km
+FROM clean c LEFT JOIN {_ROUTES_SQL} r ON r.rid = c.route_id
+""")
+
+WITH_HOLIDAY_SQL = with_clean(
+    "SELECT train_id, date, CASE WHEN date IN (SELECT holiday_date FROM holidays WHERE holiday_date IS NOT NULL) "
+    "THEN 1 ELSE 0 END AS is_holiday FROM clean"
+)
+
+EXPECTED_DEMAND_SQL = f"""
+WITH s AS (
+  SELECT t.service_id, {_route_sql('t.route_id')} AS route_id, t.service_date, t.num_coaches, r.base_demand,
+         CAST(r.base_demand AS DOUBLE) * coalesce(p.multiplier, 0.8::DOUBLE)
+           * CASE WHEN isodow(t.service_date) >= 6 THEN 1.25::DOUBLE ELSE 1.0::DOUBLE END
+           * CASE WHEN t.service_date IN (SELECT holiday_date FROM holidays) THEN 1.45::DOUBLE ELSE 1.0::DOUBLE END
+           * CASE WHEN month(t.service_date) BETWEEN 4 AND 6 THEN 1.15::DOUBLE ELSE 1.0::DOUBLE END
+           * CASE WHEN month(t.service_date) BETWEEN 10 AND 11 THEN 1.30::DOUBLE ELSE 1.0::DOUBLE END AS raw
+  FROM timetable t LEFT JOIN {_ROUTES_SQL} r ON r.rid = {_route_sql('t.route_id')}
+  LEFT JOIN hour_profile p ON p.hour = t.departure_hour
+), d AS (
+  SELECT service_id, route_id, num_coaches,
+         CASE WHEN base_demand IS NOT NULL THEN greatest(0, CAST(trunc(raw) AS BIGINT)) END AS expected_demand FROM s
+)
+SELECT service_id, route_id, expected_demand,
+       {_occupancy_sql('expected_demand', 'CAST(num_coaches AS BIGINT) * 60')} AS expected_occupancy
+FROM d
+"""

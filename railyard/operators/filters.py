@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railyard.operators.demand import TRAILING_BOUNDS_CTE
+from railyard.operators.ingest import with_clean
+
 
 def filter_routes(dep: DataFrame, routes: Sequence[str] | None = None) -> DataFrame:
     """Keep departures on the listed routes; an empty or absent list keeps every row.
@@ -39,3 +42,9 @@ def trailing_window(dep: DataFrame, days: int = 60) -> DataFrame:
     last = bounds.getField("last")
     start = F.greatest(bounds.getField("first"), F.date_sub(last, days))
     return dep.where((F.col("date") >= start) & (F.col("date") <= last))
+
+
+# Reference SQL with the default parameters (no route list, no dates, 60 days).
+FILTER_ROUTES_SQL = with_clean("SELECT * FROM clean")
+FILTER_DATES_SQL = with_clean("SELECT * FROM clean")
+TRAILING_WINDOW_SQL = with_clean(f"WITH {TRAILING_BOUNDS_CTE}\nSELECT * FROM windowed")
