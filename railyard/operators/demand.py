@@ -22,16 +22,21 @@ def _mean1(col: str, value_decimals: int = 0):
     return rounded_mean(F.sum(to_units(c, value_decimals)), F.count(c), value_decimals, 1)
 
 
-def route_summary(dep: DataFrame) -> DataFrame:
-    """Per route: rounded means of passengers, occupancy, coaches and delay; trains; on-time share."""
-    return dep.groupBy("route_id").agg(
+def route_summary_aggs() -> list:
+    """The route summary's aggregate columns, for use in any grouping."""
+    return [
         _mean1("passenger_count").alias("avg_passengers"),
         _mean1("occupancy_pct", 1).alias("avg_occupancy"),
         _mean1("num_coaches").alias("avg_coaches"),
         _mean1("delay_minutes").alias("avg_delay"),
         F.count(F.lit(1)).alias("total_trains"),
         _mean1("on_time").alias("on_time_rate"),
-    )
+    ]
+
+
+def route_summary(dep: DataFrame) -> DataFrame:
+    """Per route: rounded means of passengers, occupancy, coaches and delay; trains; on-time share."""
+    return dep.groupBy("route_id").agg(*route_summary_aggs())
 
 
 def route_summary_sql(source: str = "clean") -> str:
