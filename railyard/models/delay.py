@@ -11,6 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railyard.functions import calendar as cal
+from railyard.operators.enrich import with_holiday
+from railyard.operators.ingest import normalise_route
 from railyard.models.features import (
     DELAY_FEATURES, FeatureEncoder, complete_rows, is_test, known_rows, stable_layout,
 )
@@ -86,3 +89,34 @@ def delay_probability(model: DelayModel, dep: DataFrame) -> DataFrame:
     """Probability of a delay above five minutes for every departure with full, known features."""
     rows = model.known(complete_rows(dep, ["route_id", "day_of_week", *_RAW]))
     return model.probability(rows).select("train_id", "probability")
+
+
+def service_delay_features(timetable: DataFrame, expected: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Delay-model features for planned services.
+
+    Calendar and holiday flags come from the service date; occupancy is the
+    service's noise-free expected occupancy (``expected`` holds service_id and
+    expected_occupancy, see ``operators.enrich.expected_demand``).
+    """
+    svc = timetable.withColumn("route_id", normalise_route(F.col("route_id")))
+    svc = with_holiday(svc, holidays, "service_date")
+    d = F.col("service_date")
+    svc = svc.withColumns({
+        "day_of_week": cal.day_name(d),
+        "month": F.month(d),
+        "is_weekend": cal.is_weekend(d),
+    })
+    return svc.join(expected.select("service_id", F.col("expected_occupancy").alias("occupancy_pct")),
+                    "service_id", "inner")
+
+
+def timetable_delay_risk(model: DelayModel, features: DataFrame) -> DataFrame:
+    """Probability of a delay above five minutes for every planned service the model can score.
+
+    Services on routes the model does not know, or without the coach count or
+    expected occupancy the model needs, are left out.
+    """
+    rows = model.known(complete_rows(features, ["route_id", "day_of_week", *_RAW]))
+    scored = model.probability(rows)
+    return scored.select("service_id", "route_id", "service_date", "departure_hour", "probability",
+                         (F.col("probability") > 0.5).cast("int").alias("likely_delayed"))

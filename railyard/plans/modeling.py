@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from railyard.models import allocation, coach, delay, demand, features, forecast, metrics
 from railyard.models.store import ModelSet, training_summary
 from railyard.operators import topk
+from railyard.operators.enrich import expected_demand
 from railyard.plans import tables
 from railyard.session import scratch_path
 from railyard.sources.sinks import write_table
@@ -112,6 +113,15 @@ def delay_probability(spark: SparkSession, root: str) -> DataFrame:
     return delay.delay_probability(m.delay, m.dep)
 
 
+def timetable_delay_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Delay risk of every planned service, scored by the delay model at its expected occupancy."""
+    timetable, holidays = tables.raw(spark, root, "timetable"), tables.raw(spark, root, "holidays")
+    expected = expected_demand(timetable, tables.raw(spark, root, "routes"), tables.raw(spark, root, "hour_profile"),
+                               holidays)
+    feats = delay.service_delay_features(timetable, expected, holidays)
+    return delay.timetable_delay_risk(models_for(spark, root).delay, feats)
+
+
 def fit_coach_model(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares terms of the coach model."""
     return models_for(spark, root).coach.terms(spark)

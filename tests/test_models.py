@@ -147,3 +147,14 @@ def test_forecast_job_rejects_unknown_routes(small, spark):
     grid = modeling.forecast_grid(spark, root).groupBy("request_id").count()
     assert {r.request_id: r["count"] for r in per_request} == {
         r.request_id: r["count"] for r in grid.collect() if r.request_id in {x.request_id for x in per_request}}
+
+
+def test_timetable_delay_risk(small, spark):
+    root, _, models = small
+    risk = modeling.timetable_delay_risk(spark, root)
+    rows = risk.collect()
+    assert rows and all(0.0 <= r.probability <= 1.0 for r in rows)
+    assert all(r.likely_delayed == int(r.probability > 0.5) for r in rows)
+    known = set(models.encoder.routes)
+    assert {r.route_id for r in rows} <= known
+    assert len({r.service_id for r in rows}) == len(rows)
