@@ -24,9 +24,10 @@ from railyard.sources.tables import read_csv
 
 
 def _read_back(spark: SparkSession, path: str, name: str, fmt: str) -> DataFrame:
+    schema = SCHEMAS[name]
     if fmt == "csv":
-        return read_csv(spark, path, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return read_csv(spark, path, name).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def _written(spark: SparkSession, written: list[tuple[str, str, str]], fmt: str) -> DataFrame:
@@ -34,17 +35,24 @@ def _written(spark: SparkSession, written: list[tuple[str, str, str]], fmt: str)
     return spark.createDataFrame(rows, "table_name string, rows long")
 
 
-def ingest(spark: SparkSession, root: str, out: str, fmt: str = "parquet", mode: str = "errorifexists") -> DataFrame:
+def ingest(spark: SparkSession, root: str, out: str, fmt: str = "parquet", mode: str = "errorifexists",
+           partition_by: list[str] | None = None) -> DataFrame:
     """Write the clean departures and the quarantine under ``out``; one row per table written.
 
     Current messages are staged once (``<out>/_current``) so the two outputs
-    share a single dedupe of the feed.
+    share a single dedupe of the feed.  ``partition_by=["date"]`` lays the
+    clean table out by departure date, so date-scoped reports over it (the
+    trailing dashboard window, date ranges) read only their partitions.
     """
     out = out.rstrip("/")
     staged = f"{out}/_current"
     write_table(current_messages(tables.raw(spark, root, "departures")), staged, "parquet", "overwrite")
     clean, quarantine = split_current(spark.read.parquet(staged))
-    write_table(clean, f"{out}/departures", fmt, mode)
+    if partition_by:
+        # Rebalance rather than repartition: adaptive execution splits a hot
+        # date across several writers and merges small ones.
+        clean = clean.hint("rebalance", *partition_by)
+    write_table(clean, f"{out}/departures", fmt, mode, partition_by)
     write_table(quarantine, f"{out}/quarantine", fmt, mode)
     return _written(spark, [("departures", f"{out}/departures", "departures"),
                             ("quarantine", f"{out}/quarantine", "quarantine")], fmt)

@@ -72,3 +72,17 @@ def test_write_operational_tables(spark, odd, scratch, fmt):
     assert as_rows(back.collect()) == as_rows(reports.platform_daily(spark, odd).collect())
     with pytest.raises(Exception):
         jobs.write_operational_tables(spark, odd, out, fmt)
+
+
+def test_ingest_job_writes_clean_and_quarantine(spark, odd, scratch):
+    from railyard.plans import reports
+    from railyard.schema import DEPARTURE_COLUMNS
+
+    out = os.path.join(scratch, "ingest")
+    counts = {r.table_name: r.rows for r in jobs.ingest(spark, odd, out, partition_by=["date"]).collect()}
+    clean = reports.ingest_departures(spark, odd)
+    assert counts == {"departures": clean.count(), "quarantine": reports.quarantine_departures(spark, odd).count()}
+    back = spark.read.schema(SCHEMAS["departures"]).parquet(f"{out}/departures").select(*DEPARTURE_COLUMNS)
+    assert as_rows(back.collect()) == as_rows(clean.collect())
+    pruned = back.where("date = DATE'2024-06-01'")
+    assert "PartitionFilters: [isnotnull(date" in pruned._jdf.queryExecution().executedPlan().toString()
