@@ -2,7 +2,8 @@
 
 Scratch output (staged tables, saved models, stream checkpoints) goes under the
 folder the cluster names in ``spark.checkpoint.dir``, which every executor can
-reach.  A default is set only when the session has none, as in local runs.
+reach.  Only a local session, whose executors share the machine, gets a folder
+of its own when none is named; a cluster session without one is an error.
 """
 
 from __future__ import annotations
@@ -35,14 +36,27 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "raily
     return spark
 
 
+def checkpoint_root(named: str | None, current: str | None, master: str) -> str:
+    """The folder for shared intermediate data.
+
+    The configured folder wins, then the one the context already uses.  With
+    neither, a local master gets a temporary folder and any other master
+    raises, because its executors could not read a folder of this machine.
+    """
+    if named or current:
+        return named or current
+    if master.startswith("local") and not master.startswith("local-cluster"):
+        return tempfile.mkdtemp(prefix="railyard-ckpt-")
+    raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors of {master} share")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only if none is set."""
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="railyard-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    """Return the session's checkpoint folder, creating one only for a local session without any."""
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    root = checkpoint_root(spark.conf.get(CHECKPOINT_KEY, None), current, context.master)
+    if not current:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
