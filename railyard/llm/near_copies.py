@@ -5,7 +5,8 @@ any few more than that.  Rare shingles are indexed singly, as a prefix of the
 set.  A document with too few rare shingles extends its prefix to its frequent
 ones, which are indexed in combinations: they are dealt by code into more parts
 than two similar sets can differ in, so one part is equal in both.  Documents
-under one index entry are then compared exactly.
+under one index entry are compared by short counts first, which rule out most
+pairs for certain, and the rest exactly.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ FREQUENT = 1 << 19
 #: Documents that are compared with each other in one step.
 BLOCK = 512
 TEXT_BYTES = 4 << 20
+#: Numbers in the short description of a set.
+COUNTS = 128
 
 
 class SizeClasses:
@@ -89,6 +92,27 @@ def frequent_shingles(texts: DataFrame, words: int, least: int = 16) -> np.ndarr
     return np.sort(top["code"].to_numpy(np.int64).view(np.uint64))
 
 
+def short_counts(codes: np.ndarray) -> bytes:
+    """How many shingles fall into each of ``COUNTS`` cells, 255 at most.
+
+    The differences of two sets' counts add up to no more shingles than the
+    sets differ in.
+    """
+    cells = ((codes >> np.uint64(40)) % np.uint64(COUNTS)).astype(np.int64)
+    return np.minimum(np.bincount(cells, minlength=COUNTS), 255).astype(np.uint8).tobytes()
+
+
+def may_link(sizes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a group may be similar to another one of it, judged by their short counts."""
+    counts, possible = counts.astype(np.int16), np.zeros(len(sizes), bool)
+    for k in range(len(sizes) - 1):
+        apart = np.abs(counts[k + 1:] - counts[k]).sum(axis=1)
+        near = (100 + percent) * apart <= (100 - percent) * (sizes[k + 1:] + sizes[k])
+        possible[k] |= near.any()
+        possible[k + 1:] |= near
+    return possible
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the number of the first set that it reaches by links."""
     size = np.array([len(s) for s in sets])
@@ -147,16 +171,28 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 two = np.array([mixed(s + ODD).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(size), pa.array(np.where(size, one, ids)),
-                     pa.array(np.where(size, two, 0)), pa.array(entries, pa.list_(pa.int64()))],
-                    ["id", "n", "one", "two", "entries"])
+                     pa.array(np.where(size, two, 0)), pa.array(entries, pa.list_(pa.int64())),
+                     pa.array([short_counts(s) for s in sets], pa.binary())],
+                    ["id", "n", "one", "two", "entries", "counts"])
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches):
+            if len(group) <= BLOCK:  # larger groups are compared in blocks anyway
+                counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint8).reshape(-1, COUNTS)
+                group = group.filter(pa.array(may_link(group.column("n").to_numpy(), counts, percent)))
+            yield from group.select(["hub", "id"]).to_batches()
 
-    rows = staged(texts.mapInArrow(index, "id long, n long, one long, two long, entries array<long>"), "shingle-index")
+    rows = staged(texts.mapInArrow(index, "id long, n long, one long, two long, entries array<long>, counts binary"),
+                  "shingle-index")
     equal = rows.groupBy("n", "one", "two").agg(F.min("id").alias("first"), F.any_value("entries").alias("entries"))
     posted = equal.select("first", "n", F.explode("entries").alias("entry"))
     shared = posted.groupBy("entry").agg(F.count("*").alias("k"), F.min("first").alias("hub"), F.min("n").alias("low"),
                                          F.max("n").alias("high"))
     shared = shared.where((F.col("k") > 2) | (F.col("k") == 2) & (100 * F.col("low") >= percent * F.col("high")))
-    members = staged(posted.join(shared, "entry").select("hub", F.col("first").alias("id")).distinct(), "candidates")
+    under = posted.join(shared, "entry").select("hub", F.col("first").alias("id")).distinct()
+    described = under.join(rows.select("id", "n", "counts"), "id").select("hub", "id", "n", "counts")
+    members = staged(described.repartition("hub").sortWithinPartitions("hub").mapInArrow(possible, "hub long, id long"),
+                     "candidates")
     labels = components(verified_links(texts, members, words, percent))
     first = equal.select("n", "one", "two", "first")
     return (rows.select("id", "n", "one", "two").join(first, ["n", "one", "two"])

@@ -34,6 +34,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SIZE = len(ALPHABET) + 1  # the last code stands for every other character
 CODES = np.full(256, SIZE - 1, np.int64)
 CODES[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(SIZE - 1)
+#: Nats by which a token must look more like a random string; ordinary words are below zero.
+EVIDENCE = 40.0
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -78,8 +80,10 @@ def train_markov_models(samples: DataFrame, text_col: str = "text", secret_col:
     for label, pair, n in found:
         counts[label, pair // SIZE, pair % SIZE] = n
     counts[:, -1, :] = counts[:, :, -1] = 0
-    smooth = counts + 0.5
-    chance = smooth / smooth.sum(axis=2, keepdims=True)
+    # Where few samples have a character, what follows it is taken to be as common as it is overall.
+    overall = counts.sum(axis=1) + 0.5
+    overall /= overall.sum(axis=1, keepdims=True)
+    chance = (counts + 5 * overall[:, None, :]) / (counts.sum(axis=2, keepdims=True) + 5)
     random = (1 - uniform) * chance[1] + uniform / (SIZE - 1)
     return MarkovModels(np.log(random / chance[0]).astype(np.float32))
 
@@ -114,7 +118,7 @@ def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, models: MarkovModels, id_col: str = "doc_id", text_col: str = "text",
-                 least_evidence: float = 20.0) -> DataFrame:
+                 least_evidence: float = EVIDENCE) -> DataFrame:
     """Find secrets in whole texts.
 
     Returns the id and ``spans``, an array of kind, start and end (code points,
@@ -169,7 +173,7 @@ def redact_secrets(docs: DataFrame, models: MarkovModels, mark: str = "[secret]"
         if not text:
             return text
         spans = [(a, b) for _, a, b in pattern_spans(text)]
-        spans += [m.span() for m in TOKEN.finditer(text) if models.score(m[0]) >= 20.0]
+        spans += [m.span() for m in TOKEN.finditer(text) if models.score(m[0]) >= EVIDENCE]
         out, at = [], 0
         for start, end in sorted(spans):
             if start >= at:
