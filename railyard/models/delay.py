@@ -110,13 +110,18 @@ def service_delay_features(timetable: DataFrame, expected: DataFrame, holidays:
                     "service_id", "inner")
 
 
-def timetable_delay_risk(model: DelayModel, features: DataFrame) -> DataFrame:
-    """Probability of a delay above five minutes for every planned service the model can score.
+def timetable_delay_risk(model: DelayModel, features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Probability of a delay above five minutes per planned service, and the services without one.
 
-    Services on routes the model does not know, or without the coach count or
-    expected occupancy the model needs, are left out.
+    The second table names the reason: a route that the model does not know,
+    or a missing coach count, occupancy or other feature.
     """
-    rows = model.known(complete_rows(features, ["route_id", "day_of_week", *_RAW]))
-    scored = model.probability(rows)
-    return scored.select("service_id", "route_id", "service_date", "departure_hour", "probability",
+    known = F.coalesce(known_rows(features, model.encoder.routes, model.encoder.days), F.lit(False))
+    reason = F.when(~known, "unknown_route")
+    for column in _RAW:
+        reason = reason.when(F.col(column).isNull(), f"missing_{column}")
+    marked = features.withColumn("reason", reason)
+    scored = model.probability(marked.where("reason IS NULL"))
+    risk = scored.select("service_id", "route_id", "service_date", "departure_hour", "probability",
                          (F.col("probability") > 0.5).cast("int").alias("likely_delayed"))
+    return risk, marked.where("reason IS NOT NULL").select("service_id", "route_id", "service_date", "reason")

@@ -1,14 +1,15 @@
 """Fit each model once per dataset and share it between jobs.
 
 Fitted models are kept in memory for the life of the Python process, keyed by
-the dataset they were fitted on, and can be saved to and loaded from a shared
-folder (by default under the session's checkpoint folder) so that scoring
-jobs in other processes reuse them instead of refitting.
+the contents of the dataset they were fitted on.  With a shared folder they are
+also saved right after fitting, so that jobs in other processes load them
+instead of fitting again.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,28 @@ _LOCK = threading.RLock()
 _CACHE: dict[tuple[str, str], object] = {}
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a completely written folder its final name; if another job was first, its folder stays."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = target(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(target(path)):
+        files.rename(target(draft), target(path))
+
+
 class ModelSet:
     """The encoder and the three models fitted on one clean departures table."""
 
-    def __init__(self, dep: DataFrame, key: str):
+    def __init__(self, dep: DataFrame, key: str, folder: str | None = None):
+        """``key`` names the contents of ``dep``; ``folder`` is where its models are kept, if anywhere."""
         self.dep = dep
         self.key = key
+        self.folder = folder
 
     def _get(self, kind: str, build):
         k = (kind, self.key)
@@ -36,21 +53,39 @@ class ModelSet:
                 _CACHE[k] = build()
             return _CACHE[k]
 
+    def _kept(self, kind: str, fit, load, save):
+        """The model from memory, else from the folder, else fitted and then saved there."""
+        def build():
+            if not self.folder:
+                return fit()
+            path = f"{self.folder}/{kind}"
+            if exists(self.dep.sparkSession, path):
+                return load(path)
+            model, draft = fit(), f"{path}-{uuid.uuid4().hex[:12]}"
+            save(model, draft)
+            publish(self.dep.sparkSession, draft, path)
+            return model
+        return self._get(kind, build)
+
     @property
     def encoder(self) -> FeatureEncoder:
         return self._get("encoder", lambda: FeatureEncoder.fit(self.dep))
 
     @property
     def demand(self) -> DemandModel:
-        return self._get("demand", lambda: fit_demand_model(self.dep, self.encoder))
+        return self._kept("demand", lambda: fit_demand_model(self.dep, self.encoder), DemandModel.load,
+                          lambda model, path: model.save(path))
 
     @property
     def delay(self) -> DelayModel:
-        return self._get("delay", lambda: fit_delay_model(self.dep, self.encoder))
+        return self._kept("delay", lambda: fit_delay_model(self.dep, self.encoder), DelayModel.load,
+                          lambda model, path: model.save(path))
 
     @property
     def coach(self) -> CoachModel:
-        return self._get("coach", lambda: fit_coach_model(self.dep, self.encoder))
+        spark = self.dep.sparkSession
+        return self._kept("coach", lambda: fit_coach_model(self.dep, self.encoder),
+                          lambda path: CoachModel.load(spark, path), lambda model, path: model.save(spark, path))
 
     def save(self, spark: SparkSession, folder: str) -> DataFrame:
         """Save all three models under ``folder``; one row per model with its path."""

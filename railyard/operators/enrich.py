@@ -134,12 +134,13 @@ def expected_demand(timetable: DataFrame, routes: DataFrame, hour_profile: DataF
     svc = svc.join(dim, "route_id", "left").join(profile, F.col("departure_hour") == F.col("__hour"), "left")
     d = F.col("service_date")
     month = F.month(d)
-    # Multiplied left to right, starting from the base, in double precision.
-    raw = F.col("__base_demand").cast("double") * F.coalesce(F.col("__mult"), F.lit(UNLISTED_HOUR_MULTIPLIER))
-    raw = raw * F.when(cal.is_weekend(d) == 1, WEEKEND_FACTOR).otherwise(1.0)
-    raw = raw * F.when(F.col("is_holiday") == 1, HOLIDAY_FACTOR).otherwise(1.0)
-    raw = raw * F.when(month.between(4, 6), SPRING_FACTOR).otherwise(1.0)
-    raw = raw * F.when(month.between(10, 11), AUTUMN_FACTOR).otherwise(1.0)
+    # The factor is built first, left to right in double precision, and then applied to the base.
+    factor = F.coalesce(F.col("__mult"), F.lit(UNLISTED_HOUR_MULTIPLIER))
+    factor = factor * F.when(cal.is_weekend(d) == 1, WEEKEND_FACTOR).otherwise(1.0)
+    factor = factor * F.when(F.col("is_holiday") == 1, HOLIDAY_FACTOR).otherwise(1.0)
+    factor = factor * F.when(month.between(4, 6), SPRING_FACTOR).otherwise(1.0)
+    factor = factor * F.when(month.between(10, 11), AUTUMN_FACTOR).otherwise(1.0)
+    raw = F.col("__base_demand").cast("double") * factor
     demand = F.greatest(F.lit(0).cast("long"), raw.cast("long"))
     demand = F.when(F.col("__base_demand").isNotNull(), demand)
     capacity = F.col("num_coaches").cast("long") * SEATS_PER_COACH
@@ -204,11 +205,11 @@ WITH_HOLIDAY_SQL = with_clean(
 EXPECTED_DEMAND_SQL = f"""
 WITH s AS (
   SELECT t.service_id, {_route_sql('t.route_id')} AS route_id, t.service_date, t.num_coaches, r.base_demand,
-         CAST(r.base_demand AS DOUBLE) * coalesce(p.multiplier, 0.8::DOUBLE)
+         CAST(r.base_demand AS DOUBLE) * (coalesce(p.multiplier, 0.8::DOUBLE)
            * CASE WHEN isodow(t.service_date) >= 6 THEN 1.25::DOUBLE ELSE 1.0::DOUBLE END
            * CASE WHEN t.service_date IN (SELECT holiday_date FROM holidays) THEN 1.45::DOUBLE ELSE 1.0::DOUBLE END
            * CASE WHEN month(t.service_date) BETWEEN 4 AND 6 THEN 1.15::DOUBLE ELSE 1.0::DOUBLE END
-           * CASE WHEN month(t.service_date) BETWEEN 10 AND 11 THEN 1.30::DOUBLE ELSE 1.0::DOUBLE END AS raw
+           * CASE WHEN month(t.service_date) BETWEEN 10 AND 11 THEN 1.30::DOUBLE ELSE 1.0::DOUBLE END) AS raw
   FROM timetable t LEFT JOIN {_ROUTES_SQL} r ON r.rid = {_route_sql('t.route_id')}
   LEFT JOIN hour_profile p ON p.hour = t.departure_hour
 ), d AS (

@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from railyard.models import allocation, coach, delay, demand, forecast
-from railyard.models.store import ModelSet
 from railyard.operators import capacity, delays, demand as demand_ops, filters, platforms, rules, topk
 from railyard.operators.ingest import current_messages, split_current
 from railyard.plans import tables
+from railyard.plans.modeling import model_performance, models_for
 from railyard.schema import SCHEMAS
 from railyard.session import scratch_path
 from railyard.sources.sinks import write_table
@@ -58,6 +58,33 @@ def ingest(spark: SparkSession, root: str, out: str, fmt: str = "parquet", mode:
                             ("quarantine", f"{out}/quarantine", "quarantine")], fmt)
 
 
+def ingest_departures(spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet",
+                      mode: str = "errorifexists") -> DataFrame:
+    """Write clean departures and the quarantine under ``out``, and return the clean table as written.
+
+    ``out`` defaults to a new folder under the checkpoint folder.
+    """
+    out = (out or scratch_path(spark, "ingest")).rstrip("/")
+    ingest(spark, root, out, fmt, mode)
+    return _read_back(spark, f"{out}/departures", "departures", fmt)
+
+
+def ingest_delay_reports(spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet",
+                         mode: str = "errorifexists") -> DataFrame:
+    """Write the clean delay reports to ``out``, and return them as written."""
+    out = out or scratch_path(spark, "delay-reports")
+    write_table(tables.delay_reports(spark, root), out, fmt, mode)
+    return _read_back(spark, out, "delay_reports", fmt)
+
+
+def platform_daily(spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet",
+                   mode: str = "errorifexists") -> DataFrame:
+    """Write the daily platform rollup to ``out``, and return it as written."""
+    out = out or scratch_path(spark, "platform-daily")
+    write_table(platforms.platform_daily(tables.departures(spark, root)), out, fmt, mode)
+    return _read_back(spark, out, "platform_daily", fmt)
+
+
 def write_operational_tables(spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet",
                              mode: str = "errorifexists") -> DataFrame:
     """Write clean departures, the daily platform rollup and delay records under ``out``.
@@ -92,8 +119,7 @@ def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None, ro
     reports = spark.read.schema(SCHEMAS["delay_reports"]).parquet(f"{out}/delay_reports")
     route_dim = tables.raw(spark, root, "routes")
 
-    # Keyed by the source, so models already fitted on this feed are reused.
-    models = ModelSet(dep, key=f"{root.rstrip('/')}/departures")
+    models = models_for(spark, root)
     if models_folder:
         models.use_saved(spark, models_folder)
 
@@ -106,6 +132,7 @@ def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None, ro
         "overview_kpis": demand_ops.overview_kpis(scoped),
         "route_summary": demand_ops.route_summary(scoped),
         "route_demand_share": demand_ops.route_demand_share(scoped),
+        "hourly_demand": demand_ops.hourly_demand(scoped),
         "demand_percentile": demand_ops.demand_percentile(scoped),
         "weekly_demand": demand_ops.weekly_demand(scoped),
         "monthly_demand": demand_ops.monthly_demand(scoped),
@@ -128,6 +155,8 @@ def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None, ro
         "delay_causes": delays.delay_causes(records),
         "delay_by_route": delays.delay_by_route(delays.late_departures(dep), route_dim, one_row_per_train=True),
         "recommendations": rules.recommendations(dep),
+        "severity_summary": rules.severity_summary(rules.recommendations(dep)),
+        "model_performance": model_performance(spark, root),
         "actual_vs_predicted": demand.predict_demand(models.demand, topk.sample_departures(dep)),
         "delay_holdout": delay.holdout_scores(models.delay, dep),
     }

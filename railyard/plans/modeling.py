@@ -14,13 +14,17 @@ from railyard.models.store import ModelSet, training_summary
 from railyard.operators import topk
 from railyard.operators.enrich import expected_demand
 from railyard.plans import tables
-from railyard.session import scratch_path
+from railyard.session import ensure_checkpoint_dir, scratch_path
 from railyard.sources.sinks import write_table
 
 
 def models_for(spark: SparkSession, root: str) -> ModelSet:
-    """The shared model set of the clean departures under ``root``."""
-    return ModelSet(tables.departures(spark, root), key=f"{root.rstrip('/')}/departures")
+    """The shared model set of the clean departures under ``root``.
+
+    A changed feed has another key, so its models are fitted anew.
+    """
+    key = tables.feed_key(spark, root)
+    return ModelSet(tables.departures(spark, root), key, f"{ensure_checkpoint_dir(spark)}/models/{key}")
 
 
 def encode_features(spark: SparkSession, root: str) -> DataFrame:
@@ -113,13 +117,19 @@ def delay_probability(spark: SparkSession, root: str) -> DataFrame:
     return delay.delay_probability(m.delay, m.dep)
 
 
-def timetable_delay_risk(spark: SparkSession, root: str) -> DataFrame:
-    """Delay risk of every planned service, scored by the delay model at its expected occupancy."""
+def timetable_delay_risk(spark: SparkSession, root: str, rejected_path: str | None = None) -> DataFrame:
+    """Delay risk of every planned service, scored by the delay model at its expected occupancy.
+
+    Services that the model can't score are written with a reason to
+    ``rejected_path`` (default: a new folder under the checkpoint folder).
+    """
     timetable, holidays = tables.raw(spark, root, "timetable"), tables.raw(spark, root, "holidays")
     expected = expected_demand(timetable, tables.raw(spark, root, "routes"), tables.raw(spark, root, "hour_profile"),
                                holidays)
     feats = delay.service_delay_features(timetable, expected, holidays)
-    return delay.timetable_delay_risk(models_for(spark, root).delay, feats)
+    scored, rejected = delay.timetable_delay_risk(models_for(spark, root).delay, feats)
+    write_table(rejected, rejected_path or scratch_path(spark, "rejected-services"))
+    return scored
 
 
 def fit_coach_model(spark: SparkSession, root: str) -> DataFrame:

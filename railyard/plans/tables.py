@@ -48,10 +48,15 @@ def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def feed_key(spark: SparkSession, root: str) -> str:
+    """A key of the departures feed under ``root`` that changes with its files."""
+    return fingerprint(spark, table_path(root, "departures"))
+
+
 def departures(spark: SparkSession, root: str) -> DataFrame:
     """Clean departures derived from the raw feed under ``root``, materialised once per feed."""
     feed = read_table(spark, root, "departures")
-    key = (spark.sparkContext.applicationId, fingerprint(spark, table_path(root, "departures")))
+    key = (spark.sparkContext.applicationId, feed_key(spark, root))
     with _LOCK:
         path = _MATERIALISED.get(key)
         if path is None:

@@ -158,3 +158,19 @@ def test_latest_history_and_sample(spark):
     s2 = [r.train_id for r in topk.sample_departures(dep.repartition(7), 10, 1).orderBy("sample_rank").collect()]
     assert s1 == s2 and len(set(s1)) == 10
     assert topk.sample_departures(dep, 500).count() == 60
+
+
+def test_expected_demand_builds_the_factor_first(spark):
+    import datetime as dt
+
+    from railyard.operators.enrich import expected_demand
+
+    # 560 x (0.61 x 1.25) reaches 427; (560 x 0.61) x 1.25 falls just short of it.
+    service = spark.createDataFrame([(1, "OAK-ELM", dt.date(2025, 1, 4), "06:00", 6, 10, 1)],
+                                    "service_id long, route_id string, service_date date, departure_time string, "
+                                    "departure_hour int, num_coaches int, platform_number int")
+    routes = spark.createDataFrame([("OAK-ELM", "Oakford", "Elmley", 710, 560)],
+                                   "route_id string, source string, destination string, distance_km int, base_demand int")
+    profile = spark.createDataFrame([(6, 0.61)], "hour int, multiplier double")
+    holidays = spark.createDataFrame([], "holiday_date date, holiday_name string")
+    assert expected_demand(service, routes, profile, holidays).first().expected_demand == 427

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from railyard.models import coach, delay, demand, features, forecast, metrics
+from railyard.models import coach, delay, demand, features, forecast, metrics, store
 from railyard.models.store import ModelSet
 from railyard.plans import modeling, tables
 
@@ -113,17 +113,17 @@ def test_collinear_least_squares_takes_minimum_norm(spark):
 def test_forecast_grid_and_band(spark):
     import datetime as dt
     req = spark.createDataFrame(
-        [(1, " mum-del", dt.date(2024, 1, 25), 3, None, None, dt.datetime(2024, 1, 1)),
+        [(1, " oak-elm", dt.date(2024, 1, 25), 3, None, None, dt.datetime(2024, 1, 1)),
          (2, "ZZZ-YYY", dt.date(2024, 1, 25), None, 20, 7, dt.datetime(2024, 1, 1)),
-         (3, "MUM-DEL", dt.date(2024, 1, 25), 0, 20, 7, dt.datetime(2024, 1, 1))],
+         (3, "OAK-ELM", dt.date(2024, 1, 25), 0, 20, 7, dt.datetime(2024, 1, 1))],
         "request_id long, route_id string, start_date date, days int, coaches int, hour int, requested_at timestamp_ntz")
-    routes = spark.createDataFrame([("MUM-DEL", "Mumbai", "Delhi", 1384, 4200)],
+    routes = spark.createDataFrame([("OAK-ELM", "Oakford", "Elmley", 710, 950)],
                                    "route_id string, source string, destination string, distance_km int, base_demand int")
     grid = forecast.forecast_grid(req, routes).orderBy("request_id", "date").collect()
     first = [r for r in grid if r.request_id == 1]
     assert [r.date for r in first] == [dt.date(2024, 1, 25), dt.date(2024, 1, 26), dt.date(2024, 1, 27)]
     assert [r.is_weekend for r in first] == [0, 0, 1] and {r.is_holiday for r in first} == {0}
-    assert first[0].route_id == "MUM-DEL" and first[0].distance_km == 1384 and first[0].num_coaches == 16
+    assert first[0].route_id == "OAK-ELM" and first[0].distance_km == 710 and first[0].num_coaches == 16
     other = [r for r in grid if r.request_id == 2]
     assert len(other) == 14 and other[0].distance_km == 800 and other[0].departure_hour == 7
     assert not [r for r in grid if r.request_id == 3]
@@ -149,12 +149,32 @@ def test_forecast_job_rejects_unknown_routes(small, spark):
         r.request_id: r["count"] for r in grid.collect() if r.request_id in {x.request_id for x in per_request}}
 
 
-def test_timetable_delay_risk(small, spark):
+def test_timetable_delay_risk(small, spark, tmp_path):
     root, _, models = small
-    risk = modeling.timetable_delay_risk(spark, root)
-    rows = risk.collect()
+    rejected = str(tmp_path / "rejected")
+    rows = modeling.timetable_delay_risk(spark, root, rejected).collect()
+    unscored = spark.read.parquet(rejected)
+    assert unscored.where("reason IS NULL").count() == 0
+    assert len(rows) + unscored.count() == tables.raw(spark, root, "timetable").count()
     assert rows and all(0.0 <= r.probability <= 1.0 for r in rows)
     assert all(r.likely_delayed == int(r.probability > 0.5) for r in rows)
     known = set(models.encoder.routes)
     assert {r.route_id for r in rows} <= known
     assert len({r.service_id for r in rows}) == len(rows)
+
+
+def test_a_changed_feed_gets_its_own_codes(spark, tmp_path):
+    feed = str(tmp_path / "departures.parquet")
+    departure_rows(spark, [{"route_id": "AAA-BBB"}, {"route_id": "CCC-DDD"}]).write.parquet(feed)
+    assert modeling.encode_features(spark, str(tmp_path)).count() == 2
+    departure_rows(spark, [{"route_id": "BBB-CCC", "train_id": 7}]).write.mode("append").parquet(feed)
+    codes = {r.train_id: r.route_encoded for r in modeling.encode_features(spark, str(tmp_path)).collect()}
+    assert codes == {1000: 0, 7: 1, 1001: 2}
+
+
+def test_another_process_loads_the_saved_model(spark, tmp_path, monkeypatch):
+    dep = departure_rows(spark, [{"passenger_count": 100 + 7 * i, "departure_hour": 5 + i % 9} for i in range(40)])
+    fitted = ModelSet(dep, "saved-model-test", str(tmp_path)).coach
+    store.forget("saved-model-test")
+    monkeypatch.setattr(store, "fit_coach_model", None)
+    assert ModelSet(dep, "saved-model-test", str(tmp_path)).coach.coefficients == fitted.coefficients

@@ -1,10 +1,13 @@
-"""Physical plan checks: no Python UDFs, filters at the scan, broadcast dimensions."""
+"""Physical plan checks: no Python UDFs, pruned scans, broadcast dimensions."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from railyard.plans import modeling, reports
+from railyard.session import checkpoint_root
 
 
 def _plan(df) -> str:
@@ -20,9 +23,9 @@ def test_no_python_in_report_plans(spark, sf001, name):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    df = reports.class_occupancy(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in plan
+    plan = _plan(reports.class_occupancy(spark, sf001))
+    read = re.search(r"ReadSchema: struct<(.*?)>", plan)[1]
+    assert {c.split(":")[0] for c in read.split(",")} == {"coach_class", "occupancy_pct"}
 
 
 def test_dimension_is_broadcast(spark, sf001):
@@ -30,11 +33,20 @@ def test_dimension_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-def test_route_filter_is_pushed_to_the_scan_after_dedupe(spark, sf001):
-    plan = reports.filter_routes(spark, sf001, ["abc-def"])._jdf.queryExecution().optimizedPlan().toString()
-    assert "Filter" in plan
+def test_date_filter_reaches_the_scan(spark, sf001):
+    plan = _plan(reports.filter_dates(spark, sf001, "2024-01-01", "2024-01-31"))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(date,2024-01-01\)", plan)
 
 
 def test_coach_scoring_is_a_column_expression(spark, sf001):
     plan = _plan(modeling.bulk_recommend(spark, sf001))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_only_local_sessions_make_a_checkpoint_folder():
+    assert checkpoint_root("/shared/named", None, "yarn") == "/shared/named"
+    assert checkpoint_root(None, "/shared/current", "yarn") == "/shared/current"
+    assert "railyard-ckpt-" in checkpoint_root(None, None, "local[4]")
+    for master in ("yarn", "spark://host:7077", "local-cluster[3,2,1024]"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            checkpoint_root(None, None, master)
