@@ -277,3 +277,13 @@ def recommendations(spark: SparkSession, root: str) -> DataFrame:
 def severity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of recommendations per severity."""
     return rules.severity_summary(recommendations(spark, root))
+
+
+def platform_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Planned services that share a platform within a quarter hour."""
+    return platforms.platform_conflicts(tables.raw(spark, root, "timetable"))
+
+
+def reconcile_delay_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Trains on which staff reports and the departures feed disagree."""
+    return delays.reconcile_delay_reports(tables.departures(spark, root), tables.delay_reports(spark, root))

@@ -73,3 +73,10 @@ def read_platform_daily(spark: SparkSession, path: str, fmt: str = "csv") -> Dat
     if fmt == "csv":
         return read_csv(spark, path, "platform_daily")
     return spark.read.schema(SCHEMAS["platform_daily"]).parquet(path)
+
+
+def read_delays(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Read written delay records back with their declared schema."""
+    if fmt == "csv":
+        return read_csv(spark, path, "delays")
+    return spark.read.schema(SCHEMAS["delays"]).parquet(path)
