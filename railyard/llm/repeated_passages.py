@@ -15,6 +15,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +66,8 @@ def text_bytes(text: pa.StringScalar) -> np.ndarray:
     return np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid and len(text.as_buffer()) else np.empty(0, np.uint8)
 
 
-def repeated_in_shard(places: list[np.ndarray], size: int) -> list[np.ndarray]:
-    """For each text of a shard, which of its passages also start elsewhere in the shard."""
+def repeated_in_shard(places: list[np.ndarray], size: int, times: np.ndarray) -> list[np.ndarray]:
+    """For each text of a shard, which of its passages start more than once, if the text itself occurs ``times``."""
     text = np.concatenate(places)
     ends = np.cumsum([len(p) for p in places])
     whole = np.zeros(len(text), bool)  # starts whose passage ends within the same text
@@ -75,7 +76,8 @@ def repeated_in_shard(places: list[np.ndarray], size: int) -> list[np.ndarray]:
     order = suffix_array(text)
     run = np.cumsum(common_prefixes(text, order, size) < size)
     valid = whole[order]
-    counts = np.bincount(run[valid], minlength=run[-1] + 1)
+    weight = np.repeat(times, [len(p) for p in places])
+    counts = np.bincount(run[valid], weight[order[valid]], minlength=run[-1] + 1)
     repeated = np.zeros(len(text), bool)
     repeated[order[valid & (counts[run] > 1)]] = True
     return [repeated[end - len(p):end - size + 1] for end, p in zip(ends, places)]
@@ -148,14 +150,16 @@ def repeated_passages(docs: DataFrame, size: int = 200, id_col: str = "doc_id",
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
+        size_held = 0
         for group in whole_groups(batches):
             if group.column("own").to_numpy().min() != group.column("own").to_numpy().max():
                 yield found_in(group, across=True)
                 continue
             held.append(group)
-            if sum(g.nbytes for g in held) >= SHARD_BYTES:
+            size_held += pc.sum(pc.binary_length(group.column("place"))).as_py()
+            if size_held >= SHARD_BYTES:
                 yield found_in(pa.concat_tables(held), across=False)
-                held = []
+                held, size_held = [], 0
         if held:
             yield found_in(pa.concat_tables(held), across=False)
 
@@ -168,9 +172,7 @@ def repeated_passages(docs: DataFrame, size: int = 200, id_col: str = "doc_id",
             one, two = repeated_across([places[i] for i in left], [places[i] for i in right], size)
             codes, flags = codes[np.concatenate([left, right])], one + two
         else:
-            # Two equal places are enough to show that their passages repeat.
-            again = np.flatnonzero(group.column("times").to_numpy() > 1)
-            flags = repeated_in_shard(places + [places[i] for i in again], size)[:len(places)]
+            flags = repeated_in_shard(places, size, group.column("times").to_numpy())
         cut = [runs(f) for f in flags]
         count = [len(a) for a, _ in cut]
         starts, ends = (np.concatenate(x).astype(np.int64) for x in zip(*cut))
