@@ -28,6 +28,7 @@ FREQUENT = 1 << 19
 #: Documents that are compared with each other in one step.
 BLOCK = 512
 TEXT_BYTES = 4 << 20
+CELLS = 1 << 22
 #: Numbers in the short description of a set.
 COUNTS = 128
 
@@ -205,12 +206,18 @@ def verified_links(texts: DataFrame, members: DataFrame, words: int, percent: in
     """Links that connect all truly similar documents under one ``hub``, as ``a`` and ``b``.
 
     A large group is cut into blocks, and each pair of blocks is compared in a
-    task of its own.
+    task of its own.  Texts stay where they are read: a table of ``CELLS`` marks
+    tells which ids may be needed, and only their sets are sent on.
     """
+    cell = F.pmod(F.xxhash64("id"), F.lit(CELLS)).cast("int").alias("cell")
+    marks = np.zeros(CELLS, bool)
+    marks[members.select(cell).distinct().toPandas()["cell"]] = True
+    marked = texts.sparkSession.sparkContext.broadcast(marks)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, 1, TEXT_BYTES):
+            wanted = whole.filter(pa.array(marked.value[whole.column(2).to_numpy()]))
+            for batch in slices(wanted, 1, TEXT_BYTES):
                 found = [s.view(np.int64) for s in shingle_sets(batch.column(1), words)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "codes"])
 
@@ -226,7 +233,7 @@ def verified_links(texts: DataFrame, members: DataFrame, words: int, percent: in
             joined = reach != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[reach[joined]])], ["a", "b"])
 
-    needed = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(sets, "id long, codes array<long>")
+    needed = texts.select("id", "text", cell).mapInArrow(sets, "id long, codes array<long>")
     blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = members.join(blocks, "hub").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
