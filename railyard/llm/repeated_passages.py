@@ -190,7 +190,8 @@ def repeated_passages(docs: DataFrame, size: int = 200, id_col: str = "doc_id",
     places = found.groupBy("anchor", "code", "place").agg(F.count("*").alias("times"))
     shards = (found.groupBy("anchor").agg(F.approx_count_distinct("code").alias("places"))
               .select("anchor", F.ceil(F.col("places") / SHARD_PLACES).cast("int").alias("shards")))
-    split = shards.where("shards > 1")
+    # Few anchors need more than one shard; as a written table their size is known, so the places need no shuffle here.
+    split = staged(shards.where("shards > 1"), "split-anchors")
     dealt = places.join(split, "anchor", "left").withColumn("shards", F.coalesce("shards", F.lit(1)))
     dealt = dealt.withColumn("own", F.pmod("code", "shards").cast("int"))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
