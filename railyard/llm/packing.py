@@ -121,7 +121,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, id_col:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_codes(tokenizer_file)
+        encoder = word_codes(tokenizer_file, direct=True)
         for whole in batches:
             for batch in slices(whole, 1, 4 << 20):
                 index, lengths, ids = encoder.pieces(batch.column(1))

@@ -1,9 +1,9 @@
 """Token ids of whole texts from the ids of their distinct space-separated words.
 
 A tokenizer that drops white space never forms a token across a space, so a
-text can be cut at its spaces and each distinct piece encoded once.  A full
-stop or comma between an ASCII letter and a space is its own token, so the text
-is cut before it too, which leaves fewer distinct pieces.  Long texts thereby
+text can be cut at its spaces and each distinct piece encoded once.  Signs
+between an ASCII letter and a space are never joined with the letter, so the
+text is cut before them too, which leaves fewer distinct pieces.  Long texts thereby
 fall into short pieces, and pieces reach the tokenizer in batches of similar
 size in bytes.
 """
@@ -16,23 +16,38 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: ASCII signs between a letter and a space; apostrophes and the brackets of special tokens are left alone.
+SIGNS = r"([A-Za-z])([!-&(-/:;=?@\[-`{}~]+)([ \n])"
 #: Distinct pieces remembered by one Python worker, and bytes of text per call of the tokenizer.
 REMEMBERED = 400_000
 BATCH_BYTES = 1 << 18
 
 
 class WordCodes:
-    """Encodes texts with one tokenizer file, remembering pieces between batches."""
+    """Encodes texts with one tokenizer file, remembering pieces between batches.
 
-    def __init__(self, path: str):
+    With ``direct``, words of ASCII letters go straight to the tokenizer's
+    model in lower case, which is all that a lower-casing tokenizer does to
+    them first.  That is four times as fast.
+    """
+
+    def __init__(self, path: str, direct: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, np.ndarray] = {}
+        self.direct = direct and self.tokenizer.encode("Ab", add_special_tokens=False).ids == self._model_ids("Ab").tolist()
+
+    def _model_ids(self, word: str) -> np.ndarray:
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word.lower())], np.uint32)
 
     def _encode_new(self, words: list[str]) -> None:
+        if self.direct:
+            plain = [w for w in words if w.isascii() and w.isalpha()]
+            self.known.update((w, self._model_ids(w)) for w in plain)
+            words = [w for w in words if w not in self.known]
         start = size = 0
         for i, word in enumerate(words):
             size += len(word) + 16
@@ -44,7 +59,7 @@ class WordCodes:
 
     def pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """Piece numbers of all texts in a row, pieces per text, and the ids of each distinct piece."""
-        cut = pc.replace_substring_regex(texts.fill_null(""), r"([A-Za-z])([.,])([ \n])", r"\1 \2 ")
+        cut = pc.replace_substring_regex(texts.fill_null(""), SIGNS, r"\1 \2 ")
         lists = pc.split_pattern(pc.replace_substring(cut, "\n", " "), " ")
         coded = lists.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
@@ -55,9 +70,9 @@ class WordCodes:
 
 
 @lru_cache(maxsize=2)
-def word_codes(path: str) -> WordCodes:
+def word_codes(path: str, direct: bool = False) -> WordCodes:
     """One encoder per worker process and tokenizer file."""
-    return WordCodes(path)
+    return WordCodes(path, direct)
 
 
 def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
