@@ -27,7 +27,7 @@ from railyard.llm.token_counts import slices
 FREQUENT = 1 << 19
 #: Documents that are compared with each other in one step.
 BLOCK = 512
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 CELLS = 1 << 22
 #: Numbers in the short description of a set.
 COUNTS = 128
@@ -81,7 +81,7 @@ def frequent_shingles(texts: DataFrame, words: int, least: int = 16) -> np.ndarr
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, 0, 4 * TEXT_BYTES):
+            for batch in slices(whole, 0, 16 * TEXT_BYTES):
                 sets = [s for part in slices(batch, 0, TEXT_BYTES) for s in shingle_sets(part.column(0), words)]
                 codes, counts = np.unique(np.concatenate(sets), return_counts=True)
                 often = counts > 2

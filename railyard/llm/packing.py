@@ -127,12 +127,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, id_col:
                 index, lengths, ids = encoder.pieces(batch.column(1))
                 rows, at = [], 0
                 for key, n in zip(batch.column(0).to_pylist(), lengths):
-                    words = [ids[i] for i in index[at:at + n]]
+                    tokens = b"".join([ids[i] for i in index[at:at + n].tolist()]) + end_id.to_bytes(4, "little")
                     at += n
-                    tokens = np.concatenate([*words, np.array([end_id], np.uint32)]).astype("<u4")
-                    for piece, start in enumerate(range(0, len(tokens), size)):
-                        part = tokens[start:start + size]
-                        rows.append((key, piece, start, len(part), crc32(part.tobytes())))
+                    for piece, start in enumerate(range(0, len(tokens) // 4, size)):
+                        part = tokens[4 * start:4 * (start + size)]
+                        rows.append((key, piece, start, len(part) // 4, crc32(part)))
                 columns = list(zip(*rows))
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

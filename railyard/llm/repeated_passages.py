@@ -26,7 +26,6 @@ from railyard.llm.suffix_arrays import common_prefixes, suffix_array
 from railyard.llm.token_counts import slices
 
 ANCHOR = 32
-TEXT_BYTES = 2 << 20
 #: Bytes sorted together, and different surroundings of one anchor in one shard.
 SHARD_BYTES = 1 << 20
 SHARD_PLACES = 2_048

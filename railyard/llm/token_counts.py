@@ -44,7 +44,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         for whole in batches:
             for batch in slices(whole, 1):
                 index, lengths, ids = encoder.pieces(batch.column(1))
-                size = np.fromiter(map(len, ids), np.int64, len(ids))
+                size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
                 n_bytes = pc.binary_length(batch.column(1)).fill_null(0).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), n_bytes, pa.array(sums(size[index], lengths))], ["id", "n_bytes", "n_tokens"])

@@ -37,11 +37,11 @@ class WordCodes:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, np.ndarray] = {}
-        self.direct = direct and self.tokenizer.encode("Ab", add_special_tokens=False).ids == self._model_ids("Ab").tolist()
+        self.known: dict[str, bytes] = {}  # ids as little-endian 32-bit numbers, which take the least memory
+        self.direct = direct and self.tokenizer.encode("Ab", add_special_tokens=False).ids == np.frombuffer(self._model_ids("Ab"), "<u4").tolist()
 
-    def _model_ids(self, word: str) -> np.ndarray:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word.lower())], np.uint32)
+    def _model_ids(self, word: str) -> bytes:
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word.lower())], "<u4").tobytes()
 
     def _encode_new(self, words: list[str]) -> None:
         if self.direct:
@@ -54,11 +54,11 @@ class WordCodes:
             if size >= BATCH_BYTES or i == len(words) - 1:
                 batch = words[start:i + 1]
                 codes = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-                self.known.update((w, np.array(c.ids, np.uint32)) for w, c in zip(batch, codes))
+                self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(batch, codes))
                 start, size = i + 1, 0
 
-    def pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Piece numbers of all texts in a row, pieces per text, and the ids of each distinct piece."""
+    def pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Piece numbers of all texts in a row, pieces per text, and the ids of each distinct piece, four bytes each."""
         cut = pc.replace_substring_regex(texts.fill_null(""), SIGNS, r"\1 \2 ")
         lists = pc.split_pattern(pc.replace_substring(cut, "\n", " "), " ")
         coded = lists.flatten().dictionary_encode()
