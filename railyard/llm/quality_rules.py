@@ -14,6 +14,8 @@ from railyard.llm.staging import staged, table
 
 SPACES = "\t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+#: Least window codes kept per text to compare texts, and those of them under which texts look for near copies.
+SKETCH, KEYS = 64, 8
 
 
 def words_of(text: Column) -> Column:
@@ -47,9 +49,10 @@ def repeated_words(windows: Column) -> Column:
 
 def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       host_col: str = "source") -> DataFrame:
-    """Counts per document, its lines as (code, chars), and ``family``, which copies share.
+    """Counts per document, its lines as (code, chars), and what tells copies: ``digest`` and ``sketch``.
 
-    The family is the least window code of a text, so it survives most edits.
+    The digest is of the whole text without white space and case.  The sketch
+    holds the least window codes, a fair sample of all windows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(host_col), F.lit("")).alias("host"),
@@ -65,22 +68,45 @@ def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.array_min("windows"), F.xxhash64("text")).alias("family"),
+        F.xxhash64(F.lower(F.translate("text", SPACES + " ", ""))).alias("digest"),
+        F.slice(F.array_sort(F.array_distinct("windows")), 1, SKETCH).alias("sketch"),
         F.transform("lines", lambda x: F.struct(F.xxhash64(F.lower(F.trim(x))).alias("code"),
                                                 F.length(x).alias("chars"))).alias("lines"))
 
 
-def frequent_lines(measured: DataFrame, most_documents: int = 50, least_share: float = 0.5) -> DataFrame:
+def near_copy_families(texts: DataFrame, least_alike: float = 0.7) -> DataFrame:
+    """For texts (host, digest, sketch) that are near copies of another one of their host, a ``family`` they share.
+
+    Texts with one of their least window codes in common are compared with the
+    first of them only, so pairs grow no faster than texts.  Near copies share
+    80 % of their windows; the limit is lower as a sketch only estimates that.
+    Pages that share a template, but have a fifth of text of their own, share less.
+    """
+    keys = texts.select("host", "digest", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
+    firsts = keys.groupBy("host", "key").agg(F.min("digest").alias("family"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = keys.join(firsts, ["host", "key"]).where("digest != family").select("host", "digest", "family").distinct()
+    first = texts.select("host", F.col("digest").alias("family"), F.col("sketch").alias("other"))
+    least = F.slice(F.array_sort(F.array_union("sketch", "other")), 1, SKETCH)
+    alike = F.size(F.array_intersect(F.array_intersect("sketch", "other"), least)) >= least_alike * F.size(least)
+    return (pairs.join(texts, ["host", "digest"]).join(first, ["host", "family"]).where(alike)
+            .groupBy("host", "digest").agg(F.min("family").alias("family")))
+
+
+def frequent_lines(measured: DataFrame, most_documents: int = 50) -> DataFrame:
     """Lines (host, code) that more than ``most_documents`` different documents of a host hold.
 
-    Copies of a document count once.  A line that mostly occurs in copies,
-    with fewer families than ``least_share`` of its documents, is not frequent.
+    Copies and near copies of a document count once, so that they don't make
+    each other's lines frequent.
     """
-    lines = measured.select("host", "family", F.explode(F.array_distinct(F.transform("lines", lambda x: x.code))).alias("code"))
-    families = lines.groupBy("host", "code", "family").agg(F.count("*").alias("documents"))
-    counted = families.groupBy("host", "code").agg(F.count("*").alias("families"), F.sum("documents").alias("documents"))
-    return counted.where((F.col("families") > most_documents)
-                         & (F.col("families") >= least_share * F.col("documents"))).select("host", "code")
+    lines = measured.select("host", "digest", F.explode(F.array_distinct(F.transform("lines", lambda x: x.code))).alias("code")).distinct()
+    often = lines.groupBy("host", "code").agg(F.count("*").alias("texts")).where(F.col("texts") > most_documents)
+    held = staged(lines.join(often.select("host", "code"), ["host", "code"]), "often-held-lines")
+    texts = (measured.select("host", "digest", "sketch").join(held, ["host", "digest"], "left_semi")
+             .groupBy("host", "digest").agg(F.first("sketch").alias("sketch")))
+    families = near_copy_families(staged(texts, "texts-to-compare"))
+    counted = (held.join(families, ["host", "digest"], "left")
+               .groupBy("host", "code").agg(F.countDistinct(F.coalesce("family", "digest")).alias("documents")))
+    return counted.where(F.col("documents") > most_documents).select("host", "code")
 
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",

@@ -197,6 +197,18 @@ def test_quality_rules(spark, empty):
     assert quality_rules.apply_quality_rules(empty).count() == 0
 
 
+def test_pages_of_mostly_shared_lines_are_rejected_and_near_copies_kept(spark):
+    # Invented pages: templates with a quarter of own text, near copies of one article, and copies in other case.
+    template = {k: "\n".join(prose(5000 + 10 * k + i, 15) for i in range(6)) for k in range(8)}
+    pages = [(f"site{k}", f"{template[k]}\n{prose(9000 + 100 * k + i, 30)}") for k in template for i in range(80)]
+    article = [prose(7000 + i, 12) for i in range(30)]
+    near = [("news", "\n".join([*article[:i % 30], edited(article[i % 30], i // 30), *article[i % 30 + 1:]])) for i in range(120)]
+    copies = [("wire", prose(8000, 40).upper() if i % 2 else prose(8000, 40)) for i in range(120)]
+    docs = spark.createDataFrame([(i, t, h, 0, "") for i, (h, t) in enumerate(pages + near + copies)], DOCS)
+    kept = Counter(r.source for r in quality_rules.apply_quality_rules(docs).where("kept").join(docs, "doc_id").collect())
+    assert kept == {"news": 120, "wire": 120}
+
+
 def test_classifier_on_held_out_rows(spark, empty):
     rows = [(i, prose(i, 40) if i % 2 else prose(i, 40).replace(" ", "## "), i % 2) for i in range(400)]
     labelled = spark.createDataFrame(rows + [(900, "x", None), (901, None, 1)], "doc_id long, text string, label int")
