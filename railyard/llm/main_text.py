@@ -31,6 +31,14 @@ CONTAINERS = {"article", "body", "div", "main", "section", "td", "blockquote", "
 FURNITURE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
                        r"menu|nav\w*|newsletter|notice|popup|promo|related|replies|share|sidebar|social|sponsor\w*|"
                        r"subscribe|widget)(?:$|[\s_-])", re.I)
+#: Those for readers' talk, which is prose as the article is.
+TALK = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
+#: Names that tell what a page has, not what the element is.
+STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)-\S+|\S+-(?:open|closed|enabled|disabled))(?!\S)", re.I)
+#: Share of its points that an element with such a name counts for.
+NAMED = 0.25
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PROSE = {"p", "pre", "li", "td", "blockquote"}
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 SPACE = re.compile(r"\s+")
@@ -39,16 +47,30 @@ SPACE = re.compile(r"\s+")
 class Node:
     """An element with its children: elements and strings, in page order."""
 
-    __slots__ = ("name", "parent", "children", "aside", "score", "chars", "linked")
+    __slots__ = ("name", "parent", "children", "aside", "names", "score", "chars", "linked")
 
-    def __init__(self, name: str, parent: Node | None, aside: bool = False):
-        self.name, self.parent, self.aside = name, parent, aside
+    def __init__(self, name: str, parent: Node | None, aside: bool = False, names: str = ""):
+        self.name, self.parent, self.aside, self.names = name, parent, aside, names
         self.children: list[Node | str] = []
         self.score, self.chars, self.linked = 0.0, 0, 0
 
     def density(self) -> float:
         return self.linked / self.chars if self.chars else 0.0
 
+    def points(self) -> float:
+        """Points of the element as a paragraph."""
+        commas = sum(c.count(",") for c in self.children if isinstance(c, str) and not c.isspace())
+        return (1 + commas + min(self.chars / 100, 3)) * (1 - self.density())
+
+
+def furniture_names(name: str, named: str) -> str:
+    """Class, id and role of an element if they hint at furniture, else nothing."""
+    named = STATES.sub("", named)
+    if name in HEADINGS or not FURNITURE.search(named):
+        return ""
+    # Sections are named after their topic, such as related-work.
+    return named if name != "section" or any(FURNITURE.fullmatch(word) for word in named.split()) else ""
+
 
 def parse(page: str) -> Node:
     """Build the tree of a page; open ends and stray end tags are tolerated."""
@@ -83,7 +105,7 @@ def parse(page: str) -> Node:
                 if name in ("li", "dd", "dt", "td", "th", "tr") and here.name == name and here.parent:
                     here = here.parent
             named = " ".join("".join(m) for m in NAMES.findall(tag[3])) if tag[3] else ""
-            node = Node(name, here, name in ASIDE or bool(named and FURNITURE.search(named)))
+            node = Node(name, here, name in ASIDE, named and furniture_names(name, named))
             here.children.append(node)
             if not tag[3].endswith("/"):
                 here = node
@@ -126,24 +148,59 @@ def blocks(root: Node) -> list[str]:
     return found
 
 
-def main_text(page: str | None) -> str:
-    """Main text of one page: its blocks joined by line feeds, empty if there is none."""
-    if not page:
-        return ""
-    tree = nodes(parse(page))
+def weigh(tree: list[Node]) -> None:
+    """Count the characters of each element, and those in links."""
+    for node in tree:
+        node.chars = node.linked = 0
     for node in reversed(tree):
-        own = sum(len(c.strip()) for c in node.children if isinstance(c, str))
-        node.chars += own
+        node.chars += sum(len(c.strip()) for c in node.children if isinstance(c, str))
         if node.name == "a":
             node.linked = node.chars
         if node.parent:
             node.parent.chars += node.chars
             node.parent.linked += node.linked
+
+
+def without_furniture(root: Node) -> list[Node]:
+    """All elements, weighed, after those named as furniture are set aside.
+
+    A name counts against an element's paragraphs.  One that holds most of the
+    page's paragraphs stays, and so does one with several full paragraphs.
+    Readers' talk stays only if the page has no other paragraph.
+    """
+    tree = nodes(root)
+    weigh(tree)
+    if not any(node.names for node in tree):
+        return tree
+    held = dict.fromkeys(tree, 0.0)
+    for node in reversed(tree):
+        if node.name in PROSE and node.chars:
+            held[node] += node.points()
+        if node.parent:
+            held[node.parent] += held[node]
+    for node in tree:
+        if node.names:
+            rest = held[root] - held[node]
+            if TALK.search(node.names):
+                node.aside = rest > 0.01 or not held[node]
+            else:
+                node.aside = held[node] <= rest and NAMED * held[node] < 2 or not held[node]
+            if held[node] > rest:
+                node.names = ""
+    tree = nodes(root)
+    weigh(tree)
+    return tree
+
+
+def main_text(page: str | None) -> str:
+    """Main text of one page: its blocks joined by line feeds, empty if there is none."""
+    if not page:
+        return ""
+    tree = without_furniture(parse(page))
     for node in tree:
         strings = [c for c in node.children if isinstance(c, str) and not c.isspace()]
         if node.name in ("p", "pre", "h1", "h2", "h3", "li", "td", "blockquote") or strings and node.name in CONTAINERS:
-            commas = sum(c.count(",") for c in strings)
-            points = (1 + commas + min(node.chars / 100, 3)) * (1 - node.density())
+            points = node.points()
             holder = node if node.name in CONTAINERS else node.parent
             while holder and points > 0.01:
                 if holder.name in CONTAINERS:
@@ -153,7 +210,7 @@ def main_text(page: str | None) -> str:
     holders = [n for n in tree if n.name in CONTAINERS and n.chars]
     if not holders:
         return "\n".join(blocks(tree[0]))
-    best = max(holders, key=lambda n: n.score * (1 - n.density()))
+    best = max(holders, key=lambda n: n.score * (1 - n.density()) * (NAMED if n.names else 1))
     if not best.parent:
         return "\n".join(blocks(best))
     kept = []

@@ -139,6 +139,15 @@ def test_main_text_leaves_furniture_out(spark):
     assert got == {1: "Title & more\nFirst, with a link, and text.\nSecond <one>, too.", 2: "", 3: "", 4: "open"}
 
 
+@pytest.mark.parametrize("opening", ["div class='content has-sidebar'", "article class='post comments-open'",
+                                     "main class='no-sidebar'", "div id=page-header-wrapper"])
+def test_main_text_keeps_an_article_whose_names_hint_at_furniture(opening):
+    page = (f"<body><div class=ad>Buy, buy, buy now</div><{opening}><h1>Title</h1><p>First, and long.</p><h2 id='notice'>Notice</h2>"
+            "<p>Second, too.</p><section id='related-work'><p>Third.</p></section><div class='share-bar'>Share</div>"
+            f"</{opening.split()[0]}><div class=comments><p>Nice, very, very, nice</p></div>")
+    assert main_text.main_text(page) == "Title\nFirst, and long.\nNotice\nSecond, too.\nThird."
+
+
 def test_nearest_vectors_recall_and_ties(spark):
     vectors = np.random.default_rng(5).normal(size=(3000, 16))
     vectors[1:40:3] = vectors[0]
