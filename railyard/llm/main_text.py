@@ -2,8 +2,8 @@
 
 Each paragraph gives points for its length and commas to its ancestors, half as
 many per level.  A container's points are discounted by the share of its text
-that lies in links.  The best container is kept, together with siblings that
-score almost as well or are prose themselves.
+that lies in links.  The best container is kept, together with all around it
+that belongs to the same article: whatever isn't furniture or mostly links.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ TALK = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
 STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)-\S+|\S+-(?:open|closed|enabled|disabled))(?!\S)", re.I)
 #: Share of its points that an element with such a name counts for.
 NAMED = 0.25
+#: Share of text in links from which an element beside the article is no part of it.
+LINKED = 0.5
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PROSE = {"p", "pre", "li", "td", "blockquote"}
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
@@ -192,6 +194,32 @@ def without_furniture(root: Node) -> list[Node]:
     return tree
 
 
+def whole_article(best: Node) -> Node:
+    """The element that holds all of the article of which ``best`` is the best part.
+
+    Goes up while there is more text beside the part, and sets aside what is
+    mostly links there.  Right under the body, text counts only if it is marked up
+    as a paragraph, heading, list or table.
+    """
+    article = part = best
+    while part.parent:
+        beside = [c for c in part.parent.children if c is not part]
+        part = part.parent
+        more = [c for c in beside if isinstance(c, Node) and not c.aside and c.chars]
+        for node in more:
+            node.aside = node.density() >= LINKED
+        more = [node for node in more if not node.aside]
+        loose = more or any(isinstance(c, str) and c.strip() for c in beside)
+        if any(holds_prose(node) for node in more) or loose and part.parent:
+            article = part
+    return article
+
+
+def holds_prose(node: Node) -> bool:
+    """Whether there is a paragraph, heading, list or table in the element."""
+    return any(n.name in PROSE | HEADINGS and n.chars and n.density() < LINKED for n in nodes(node))
+
+
 def main_text(page: str | None) -> str:
     """Main text of one page: its blocks joined by line feeds, empty if there is none."""
     if not page:
@@ -211,17 +239,7 @@ def main_text(page: str | None) -> str:
     if not holders:
         return "\n".join(blocks(tree[0]))
     best = max(holders, key=lambda n: n.score * (1 - n.density()) * (NAMED if n.names else 1))
-    if not best.parent:
-        return "\n".join(blocks(best))
-    kept = []
-    for sibling in best.parent.children:
-        if sibling is best:
-            kept += blocks(best)
-        elif isinstance(sibling, Node) and not sibling.aside:
-            close = sibling.name == best.name and sibling.score * (1 - sibling.density()) >= 0.2 * best.score
-            prose = sibling.name in ("p", "h1", "h2") and sibling.density() < 0.25
-            kept += blocks(sibling) if close or prose else []
-    return "\n".join(kept)
+    return "\n".join(blocks(whole_article(best)))
 
 
 def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id",), html_col: str = "html") -> DataFrame:

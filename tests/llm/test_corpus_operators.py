@@ -148,6 +148,16 @@ def test_main_text_keeps_an_article_whose_names_hint_at_furniture(opening):
     assert main_text.main_text(page) == "Title\nFirst, and long.\nNotice\nSecond, too.\nThird."
 
 
+def test_main_text_keeps_all_sections_of_an_article():
+    page = ("<body><nav><a href=x>Home</a></nav><article><h1>Title</h1><section><p>Short.</p></section>"
+            f"<section><h3>Long</h3><p>{'Much, much text. ' * 20}</p><p>More, and more, of it.</p></section><h3>List</h3><ul><li>One<li>Two</ul>"
+            "<table><tr><td>Cell</td></tr></table><pre>code</pre><blockquote>Quote</blockquote><div>Last</div>"
+            "<ul><li><a href=a>Other page</a><li><a href=b>Another page</a></ul></article><div>Imprint</div>")
+    assert main_text.main_text(page).split("\n") == [
+        "Title", "Short.", "Long", ("Much, much text. " * 20).strip(), "More, and more, of it.", "List", "One", "Two", "Cell", "code",
+        "Quote", "Last"]
+
+
 def test_nearest_vectors_recall_and_ties(spark):
     vectors = np.random.default_rng(5).normal(size=(3000, 16))
     vectors[1:40:3] = vectors[0]
