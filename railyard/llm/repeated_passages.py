@@ -29,6 +29,9 @@ ANCHOR = 32
 #: Bytes sorted together, and different surroundings of one anchor in one shard.
 SHARD_BYTES = 1 << 20
 SHARD_PLACES = 2_048
+#: Passages of equal neighbouring anchors that are cut out as one place, and bytes of places sent on together.
+STRETCH = 1_024
+BATCH_BYTES = 8 << 20
 #: A random number per byte, for the rolling codes of anchors.
 SPREAD = np.random.default_rng(11).integers(1, 1 << 63, 256).astype(np.uint64)
 
@@ -61,6 +64,21 @@ def anchors(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return codes[place[first]], first, np.append(first[1:], len(place)) - 1
 
 
+def stretches(codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join neighbouring places of equal anchors.
+
+    In a long run of one character each byte is an anchor; apart, their places
+    would hold the run many times over.  Joined places are cut at a fixed
+    length, so that those of one run are mostly equal.
+    """
+    apart = np.ones(len(codes), bool)
+    apart[1:] = (codes[1:] != codes[:-1]) | (first[1:] != last[:-1] + 1)
+    part = (first - first[apart][np.cumsum(apart) - 1]) // STRETCH
+    apart[1:] |= part[1:] != part[:-1]
+    head = np.flatnonzero(apart)
+    return codes[head], first[head], last[np.append(head[1:], len(codes))[:len(head)] - 1]
+
+
 def text_bytes(text: pa.StringScalar) -> np.ndarray:
     return np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid and len(text.as_buffer()) else np.empty(0, np.uint8)
 
@@ -140,12 +158,15 @@ def repeated_passages(docs: DataFrame, size: int = 200, id_col: str = "doc_id",
             for key, text, wanted in zip(batch.column(0), batch.column(1), batch.column(2)):
                 data = text_bytes(text)
                 codes, first, last = anchors(data, size)
-                kept = np.flatnonzero(np.isin(codes, wanted.values.to_numpy().view(np.uint64)))
+                kept = np.isin(codes, wanted.values.to_numpy().view(np.uint64))
+                codes, first, last = stretches(codes[kept], first[kept], last[kept])
                 raw = data.tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes[kept].view(np.int64)), pa.array([key.as_py()] * len(kept), pa.int64()),
-                     pa.array(first[kept]), pa.array([raw[first[k]:last[k] + size] for k in kept], pa.binary())],
-                    ["anchor", "id", "first", "place"])
+                filled = np.cumsum(last - first + size) // BATCH_BYTES
+                for some in np.split(np.arange(len(codes)), np.flatnonzero(np.diff(filled)) + 1):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(codes[some].view(np.int64)), pa.array([key.as_py()] * len(some), pa.int64()),
+                         pa.array(first[some]), pa.array([raw[first[k]:last[k] + size] for k in some], pa.binary())],
+                        ["anchor", "id", "first", "place"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []

@@ -107,6 +107,18 @@ def test_repeated_passages_equal_brute_force(spark, docs, empty, texts, places,
     assert remove_repeated(empty).columns == empty.columns and remove_repeated(empty).count() == 0
 
 
+def test_a_long_run_of_one_character_is_one_repeated_passage(spark):
+    run = 12_000_000
+    docs = spark.createDataFrame([(1, 0), (2, run)], "doc_id long, n int").select(
+        "doc_id", F.concat(F.lit(prose(1, 60)), F.expr("repeat('-', n)"), F.lit("end")).alias("text"))
+    start = len(prose(1, 60))
+    got = {r.doc_id: {(p["first"], p["last"]) for p in r.passages} for r in repeated_passages(docs).collect()}
+    held = np.zeros(start + run, bool)
+    for first, last in got[2]:
+        held[first:last + 1] = True
+    assert held[start:start + run - 199].all() and not held[start + run - 199:].any() and len(got[2]) < 20_000
+
+
 def test_near_copies_equal_brute_force(spark, empty):
     base = prose(9, 150)
     family = [base] + [edited(edited(base, k), 149 - k) for k in range(3, 60)]
