@@ -17,6 +17,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -32,9 +33,9 @@ from railyard.llm.token_counts import slices
 #: Documents of a block, a power of two; a full bitmap has a bit for each.
 BLOCK = 1 << 15
 #: Linked pairs that close a block early, and pairs that wait uncompressed.
-BLOCK_PAIRS, WAITING = 4 << 20, 1 << 20
+BLOCK_PAIRS, WAITING = 2 << 20, 1 << 19
 #: Distinct stretches of text that a task remembers, and bytes of text that are cut and encoded together.
-REMEMBERED, TOGETHER = 200_000, 1 << 20
+REMEMBERED, TOGETHER = 100_000, 1 << 20
 #: Neither tokenizer has a token that begins in ink and goes on past a space or line end.
 STRETCHES = re.compile(r"(?<=\S)(?=[ \n])")
 B_BITS = 16
@@ -146,6 +147,12 @@ class Aligner:
             yield [] if None in found else found
 
 
+@lru_cache(maxsize=1)
+def aligner_of(file_a: str, file_b: str) -> Aligner:
+    """One aligner per worker process; loading the files anew for each task would leave the old ones in memory."""
+    return Aligner(file_a, file_b)
+
+
 class PairIndex:
     """Documents of a block by linked pair."""
 
@@ -224,7 +231,7 @@ def aligned_blocks(docs: DataFrame, file_a: str, file_b: str, id_col: str = "doc
              for c in names], names)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(file_a, file_b)
+        aligner = aligner_of(file_a, file_b)
         block = TaskContext.get().partitionId() << 32
         index, found = PairIndex(), []
 
@@ -249,6 +256,7 @@ def aligned_blocks(docs: DataFrame, file_a: str, file_b: str, id_col: str = "doc
                 if len(found) == BLOCK or index.n_merged >= BLOCK_PAIRS:
                     yield from close()
                     block, index, found = block + 1, PairIndex(), []
+        aligner.known.clear()
         if found:
             yield from close()
 
