@@ -8,6 +8,7 @@ instead of fitting again.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 import uuid
 
@@ -37,6 +38,13 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         files.rename(target(draft), target(path))
 
 
+def contents_key(dep: DataFrame) -> str:
+    """A name for the rows of ``dep``, whatever their order and the files that hold them."""
+    row = F.xxhash64(*dep.columns)
+    n, one, two = dep.agg(F.count("*"), F.bit_xor(row), F.bit_xor(F.xxhash64(row, F.lit(1)))).first()
+    return hashlib.sha256(f"{n}:{one}:{two}".encode()).hexdigest()
+
+
 class ModelSet:
     """The encoder and the three models fitted on one clean departures table."""
 

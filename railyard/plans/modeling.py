@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railyard.models import allocation, coach, delay, demand, features, forecast, metrics
-from railyard.models.store import ModelSet, training_summary
+from railyard.models import allocation, backtest, coach, delay, demand, features, forecast, metrics, scoring
+from railyard.models.store import ModelSet, contents_key, training_summary
 from railyard.operators import topk
 from railyard.operators.enrich import expected_demand
+from railyard.operators.ingest import clean_departures
+from railyard.operators.replanning import coach_reallocation as move_coaches
 from railyard.plans import tables
 from railyard.session import ensure_checkpoint_dir, scratch_path
 from railyard.sources.sinks import write_table
@@ -167,6 +169,74 @@ def timetable_coach_plan(spark: SparkSession, root: str, rejected_path: str | No
     return plan
 
 
+def coach_reallocation(spark: SparkSession, root: str, short_path: str | None = None) -> DataFrame:
+    """Spare coaches of planned services moved to services of the same date that need more.
+
+    Services that stay short are written with their missing coaches to
+    ``short_path`` (default: a new folder under the checkpoint folder).
+    """
+    moves, short = move_coaches(timetable_coach_plan(spark, root))
+    write_table(short, short_path or scratch_path(spark, "short-services"))
+    return moves
+
+
+def models_of(spark: SparkSession, dep: DataFrame) -> ModelSet:
+    """The models of just these clean departures, saved under the checkpoint folder and named by their contents.
+
+    Later trains don't change the name, so they are scored without another fit.
+    """
+    key = contents_key(dep)
+    return ModelSet(dep, key, f"{ensure_checkpoint_dir(spark)}/models/{key}")
+
+
+def train_models_before(spark: SparkSession, root: str, cutoff: str, folder: str | None = None) -> str:
+    """Fit the three models on the messages loaded before ``cutoff``, save them with their codes and return their folder.
+
+    ``folder`` defaults to a new one under the checkpoint folder.
+    """
+    known = tables.raw(spark, root, "departures").where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    path = scratch_path(spark, "known-departures")
+    write_table(clean_departures(known), path)
+    folder = folder or scratch_path(spark, "models")
+    models_of(spark, spark.read.parquet(path)).save(spark, folder)
+    return folder
+
+
+def score_new_departures(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00",
+                         folder: str | None = None) -> DataFrame:
+    """Demand, delay probability and coaches of the trains first heard of at or after ``cutoff``.
+
+    ``folder`` holds the models that :func:`train_models_before` saved; they are
+    loaded, never fitted.  Without one, a first run trains them now.
+    """
+    folder = (folder or train_models_before(spark, root, cutoff)).rstrip("/")
+    time = F.lit(cutoff).cast("timestamp_ntz")
+    old = tables.raw(spark, root, "departures").where(F.col("loaded_at") < time).select("train_id")
+    new = tables.departures(spark, root).where(F.col("loaded_at") >= time).join(old, "train_id", "left_anti")
+    return scoring.score_departures(new, demand.DemandModel.load(f"{folder}/demand"),
+                                    delay.DelayModel.load(f"{folder}/delay"), coach.CoachModel.load(spark, f"{folder}/coach"))
+
+
+def forecast_accuracy(spark: SparkSession, root: str, cutoff: str = "2024-09-01", out: str | None = None) -> DataFrame:
+    """Forecasts of a model that knows only departures before ``cutoff``, against those that ran from then on.
+
+    Written to ``out`` (default: a new folder under the checkpoint folder), with
+    the mean errors at ``<out>_error`` and requests on routes that the model
+    doesn't know at ``<out>_rejected``.
+    """
+    day = F.lit(cutoff).cast("date")
+    dep = tables.departures(spark, root)
+    model = models_of(spark, dep.where(F.col("date") < day)).demand
+    scored, rejected = forecast.forecast_demand(model, forecast_grid(spark, root))
+    found = backtest.forecast_accuracy(scored.where(F.col("date") >= day), dep.where(F.col("date") >= day))
+    out = (out or scratch_path(spark, "forecast-accuracy")).rstrip("/")
+    write_table(found, out)
+    written = spark.read.schema(found.schema).parquet(out)
+    write_table(backtest.forecast_error(written), f"{out}_error")
+    write_table(rejected, f"{out}_rejected")
+    return written
+
+
 def train_models(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Fit the three models once on the unfiltered clean departures and save them.
 

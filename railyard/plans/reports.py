@@ -11,9 +11,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railyard.operators import capacity, delays, demand, enrich, filters, platforms, rules, topk
+from railyard.operators import (
+    capacity, delay_chains, delays, demand, dwell, enrich, filters, platforms, replanning, rules, shifts, topk,
+)
 from railyard.operators.ingest import current_messages, split_current
 from railyard.plans import tables
+from railyard.session import scratch_path
+from railyard.sources.sinks import write_table
 
 
 def ingest_departures(spark: SparkSession, root: str) -> DataFrame:
@@ -287,3 +291,33 @@ def platform_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_delay_reports(spark: SparkSession, root: str) -> DataFrame:
     """Trains on which staff reports and the departures feed disagree."""
     return delays.reconcile_delay_reports(tables.departures(spark, root), tables.delay_reports(spark, root))
+
+
+def platform_dwell(spark: SparkSession, root: str, rejected_path: str | None = None) -> DataFrame:
+    """Dwell times and occupation per date and platform; rejected stops are written with a reason
+    to ``rejected_path`` (default: a new folder under the checkpoint folder)."""
+    stays, rejected = dwell.split_stops(tables.raw(spark, root, "platform_stops"))
+    write_table(rejected, rejected_path or scratch_path(spark, "rejected-stops"))
+    return dwell.platform_dwell(stays)
+
+
+def knock_on_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Chains of late trains that held each other up, with the causes reported for the first."""
+    return delay_chains.knock_on_delays(tables.departures(spark, root), tables.report_causes(spark, root))
+
+
+def platform_reassignment(spark: SparkSession, root: str, gap: int = 30) -> DataFrame:
+    """A platform for every planned service, so that no two stand there at once."""
+    return replanning.platform_reassignment(tables.raw(spark, root, "timetable"), gap)
+
+
+def supplementary_trains(spark: SparkSession, root: str) -> DataFrame:
+    """Routes and dates whose planned services leave passengers waiting, with the extra trains needed."""
+    timetable = tables.raw(spark, root, "timetable")
+    return replanning.supplementary_trains(timetable, enrich.expected_demand(
+        timetable, *(tables.raw(spark, root, name) for name in ("routes", "hour_profile", "holidays"))))
+
+
+def demand_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods between lasting shifts of each route's demand."""
+    return shifts.demand_shifts(tables.departures(spark, root))

@@ -47,6 +47,10 @@ TIMETABLE = _struct(
     ("departure_hour", _I), ("num_coaches", _I), ("platform_number", _I),
 )
 
+PLATFORM_STOPS = _struct(
+    ("stop_id", _L), ("train_id", _L), ("platform_number", _I), ("arrived_at", _TS), ("departed_at", _TS),
+)
+
 FORECAST_REQUESTS = _struct(
     ("request_id", _L), ("route_id", _S), ("start_date", _DATE), ("days", _I),
     ("coaches", _I), ("hour", _I), ("requested_at", _TS),
@@ -70,6 +74,7 @@ SCHEMAS = {
     "departures": DEPARTURES,
     "delay_reports": DELAY_REPORTS,
     "timetable": TIMETABLE,
+    "platform_stops": PLATFORM_STOPS,
     "forecast_requests": FORECAST_REQUESTS,
     "coach_slots": COACH_SLOTS,
     "routes": ROUTES,

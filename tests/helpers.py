@@ -7,7 +7,7 @@ import math
 import duckdb
 
 TABLES = ["departures", "delay_reports", "routes", "holidays", "hour_profile", "timetable",
-          "forecast_requests", "coach_slots"]
+          "forecast_requests", "coach_slots", "platform_stops"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
