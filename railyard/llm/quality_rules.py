@@ -47,6 +47,11 @@ def repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.get(once, F.lit(0))).otherwise(0)
 
 
+def line_code(line: Column) -> Column:
+    """A code of a line that ignores case and blanks around it."""
+    return F.xxhash64(F.lower(F.trim(line)))
+
+
 def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       host_col: str = "source") -> DataFrame:
     """Counts per document, its lines as (code, chars), and what tells copies: ``digest`` and ``sketch``.
@@ -70,8 +75,8 @@ def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
         F.xxhash64(F.lower(F.translate("text", SPACES + " ", ""))).alias("digest"),
         F.slice(F.array_sort(F.array_distinct("windows")), 1, SKETCH).alias("sketch"),
-        F.transform("lines", lambda x: F.struct(F.xxhash64(F.lower(F.trim(x))).alias("code"),
-                                                F.length(x).alias("chars"))).alias("lines"))
+        F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + F.length(x)).alias("line_chars"),
+        F.transform("lines", lambda x: F.struct(line_code(x).alias("code"), F.length(x).alias("chars"))).alias("lines"))
 
 
 def near_copy_families(texts: DataFrame, least_alike: float = 0.7) -> DataFrame:
@@ -92,45 +97,76 @@ def near_copy_families(texts: DataFrame, least_alike: float = 0.7) -> DataFrame:
             .groupBy("host", "digest").agg(F.min("family").alias("family")))
 
 
-def frequent_lines(measured: DataFrame, most_documents: int = 50) -> DataFrame:
-    """Lines (host, code) that more than ``most_documents`` different documents of a host hold.
+def frequent_lines(measured: DataFrame, least_documents: int = 50, share: float = 0.005) -> DataFrame:
+    """Lines (host, code) that more different documents of a host hold than its limit.
 
-    Copies and near copies of a document count once, so that they don't make
-    each other's lines frequent.
+    The limit is a ``share`` of the host's documents, so that a host gets the
+    same verdicts at every size, but ``least_documents`` at least.  Copies and
+    near copies of a document count once, so that they don't make each other's
+    lines frequent.  Plain counts, which are never lower and add up before the
+    shuffle, choose the lines that are counted so.
     """
-    lines = measured.select("host", "digest", F.explode(F.array_distinct(F.transform("lines", lambda x: x.code))).alias("code")).distinct()
-    often = lines.groupBy("host", "code").agg(F.count("*").alias("texts")).where(F.col("texts") > most_documents)
-    held = staged(lines.join(often.select("host", "code"), ["host", "code"]), "often-held-lines")
+    limit = F.greatest(F.lit(least_documents), F.ceil(F.count("*") * share)).alias("limit")
+    limits = staged(measured.groupBy("host").agg(limit), "host-limits")
+    lines = measured.select("host", "digest", F.explode(F.array_distinct(F.transform("lines", lambda x: x.code))).alias("code"))
+
+    def often(held: DataFrame) -> DataFrame:
+        counted = held.groupBy("host", "code").agg(F.count("*").alias("texts"))
+        return staged(counted.join(limits, "host").where("texts > limit").select("host", "code"), "often-held-lines")
+
+    held = staged(lines.join(often(lines), ["host", "code"]).distinct(), "held-lines")
+    held = held.join(often(held), ["host", "code"])
     texts = (measured.select("host", "digest", "sketch").join(held, ["host", "digest"], "left_semi")
              .groupBy("host", "digest").agg(F.first("sketch").alias("sketch")))
     families = near_copy_families(staged(texts, "texts-to-compare"))
     counted = (held.join(families, ["host", "digest"], "left")
                .groupBy("host", "code").agg(F.countDistinct(F.coalesce("family", "digest")).alias("documents")))
-    return counted.where(F.col("documents") > most_documents).select("host", "code")
+    return counted.join(limits, "host").where("documents > limit").select("host", "code")
+
+
+def judged_documents(docs: DataFrame, id_col: str, text_col: str, host_col: str, least_documents: int, share: float,
+                     least_left: float) -> DataFrame:
+    """Counts and verdict of every row, with the codes and characters of its frequent lines."""
+    rows = measure_documents(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id())
+    measured = staged(rows, "line-measures")
+    frequent = staged(frequent_lines(measured, least_documents, share), "frequent-lines")
+    lines = measured.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.code", "line.chars")
+    removed = lines.join(frequent, ["host", "code"]).groupBy("row").agg(
+        F.sum("chars").alias("removed"), F.collect_set("code").alias("codes"))
+    removed_chars = F.coalesce("removed", F.lit(0)).cast("long")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    depleted = F.col("line_chars") - removed_chars < least_left * F.col("line_chars")
+    return measured.drop("lines", "sketch", "digest").join(removed, "row", "left").select(
+        "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & ~depleted).alias("kept"), removed_chars.alias("frequent_line_chars"), "codes")
 
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                        most_documents: int = 50, least_left: float = 0.3) -> DataFrame:
+                        least_documents: int = 50, share: float = 0.005, least_left: float = 0.3) -> DataFrame:
     """Measure every document and decide whether to keep it.
 
     ``base_failed`` marks fewer than 10 words, or over 20 % of words in
     repeated five-word windows.  ``kept`` is false for these, and for documents
-    whose text without frequent lines is under ``least_left`` of its line
-    characters.  One row per input row; ids are taken as unique.  A null text
-    counts as empty and fails; null hosts count as one host; other columns
-    are ignored.
+    whose text without frequent lines (see :func:`frequent_lines`) is under
+    ``least_left`` of its line characters.  One row per input row, repeated
+    rows included.  A null text counts as empty and fails; null hosts count as
+    one host; other columns are ignored.
     """
-    measured = staged(measure_documents(docs, id_col, text_col, host_col), "line-measures")
-    lines = measured.select("id", "host", F.explode("lines").alias("line")).select("id", "host", "line.code", "line.chars")
-    removed = (lines.join(frequent_lines(measured, most_documents), ["host", "code"])
-               .groupBy("id").agg(F.sum("chars").alias("removed")))
-    total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x.chars)
-    depleted = (total - F.coalesce("removed", F.lit(0))) < least_left * total
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return measured.join(removed, "id", "left").select(
-        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & ~depleted).alias("kept"),
-        F.coalesce("removed", F.lit(0)).cast("long").alias("frequent_line_chars"))
+    return judged_documents(docs, id_col, text_col, host_col, least_documents, share, least_left).drop(
+        "codes").withColumnRenamed("id", id_col)
+
+
+def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                    least_documents: int = 50, share: float = 0.005, least_left: float = 0.3) -> DataFrame:
+    """Documents that pass :func:`apply_quality_rules`, all columns, without their frequent lines.
+
+    Rows without an id are left out; rows of equal id share the verdict on one of them.
+    """
+    verdicts = judged_documents(docs, id_col, text_col, host_col, least_documents, share, least_left)
+    verdicts = verdicts.where("kept").select(F.col("id").alias("__id"), F.col("codes").alias("__codes")).dropDuplicates(["__id"])
+    left = F.filter(F.split(text_col, "\n"), lambda x: ~F.array_contains("__codes", line_code(x)))
+    text = F.when(F.col("__codes").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
+    return docs.join(verdicts, docs[id_col] == verdicts["__id"]).withColumn(text_col, text).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
