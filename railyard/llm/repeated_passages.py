@@ -51,11 +51,10 @@ def anchors(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
     """Code of each anchor of a text, and the first and last passage start that it stands for."""
     if len(text) < size:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    room = 1 << (len(text) - 1).bit_length()
     base = int(ODD)
     total = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(SPREAD[text] * powers(base, room)[:len(text)], out=total[1:])
-    codes = mixed((total[ANCHOR:] - total[:-ANCHOR]) * powers(pow(base, -1, 1 << 64), room)[:len(text) - ANCHOR + 1])
+    np.cumsum(SPREAD[text] * powers(base, len(text)), out=total[1:])
+    codes = mixed((total[ANCHOR:] - total[:-ANCHOR]) * powers(pow(base, -1, 1 << 64), len(text) - ANCHOR + 1))
     # The high half of the code decides, and the leftmost place among equals.
     bits = np.uint64(32)
     ranked = (codes >> bits << bits) | np.arange(len(codes), dtype=np.uint64)

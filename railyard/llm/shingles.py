@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -21,12 +19,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
 def powers(base: int, size: int) -> np.ndarray:
     """``base`` to the power of each position, modulo 2 ** 64."""
-    steps = np.full(size, base, np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
+    near, far = np.full(4096, base, np.uint64), np.full(size // 4096 + 1, pow(base, 4096, 1 << 64), np.uint64)
+    near[0] = far[0] = 1
+    return np.multiply.outer(np.multiply.accumulate(far), np.multiply.accumulate(near)).ravel()[:size]
 
 
 def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,10 +42,9 @@ def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    size = 1 << (len(data) - 1).bit_length()
     base = int(ODD)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(SIGNS[data] * powers(base, size)[:len(data)], dtype=np.uint64)])
-    codes = (total[ends] - total[starts]) * powers(pow(base, -1, 1 << 64), size)[starts]
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(SIGNS[data] * powers(base, len(data)), dtype=np.uint64)])
+    codes = (total[ends] - total[starts]) * powers(pow(base, -1, 1 << 64), len(data))[starts]
     return mixed(codes), np.diff(np.searchsorted(starts, offsets))
 
 

@@ -48,6 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                 n_bytes = pc.binary_length(batch.column(1)).fill_null(0).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), n_bytes, pa.array(sums(size[index], lengths))], ["id", "n_bytes", "n_tokens"])
+        encoder.forget()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(count, "id long, n_bytes long, n_tokens long").withColumnRenamed("id", id_col)

@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 
 #: ASCII signs between a letter and a space; apostrophes and the brackets of special tokens are left alone.
 SIGNS = r"([A-Za-z])([!-&(-/:;=?@\[-`{}~]+)([ \n])"
-#: Distinct pieces remembered by one Python worker, and bytes of text per call of the tokenizer.
-REMEMBERED = 400_000
+#: Distinct pieces remembered by one task, and bytes of text per call of the tokenizer.
+REMEMBERED = 200_000
 BATCH_BYTES = 1 << 18
 
 
@@ -68,6 +68,11 @@ class WordCodes:
         self._encode_new([w for w in words if w not in self.known])
         return coded.indices.to_numpy(), pc.list_value_length(lists).to_numpy(), [self.known[w] for w in words]
 
+    def forget(self) -> None:
+        """Free what a task remembered; its worker may idle beside other stages."""
+        self.known.clear()
+        pa.default_memory_pool().release_unused()
+
 
 @lru_cache(maxsize=2)
 def word_codes(path: str, direct: bool = False) -> WordCodes:
