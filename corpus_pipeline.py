@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from railyard.llm.near_copies import near_copies
 from railyard.llm.packing import pack_documents
-from railyard.llm.quality_rules import apply_quality_rules
+from railyard.llm.quality_rules import clean_documents
 from railyard.llm.repeated_passages import remove_repeated
 from railyard.llm.secrets import labelled_samples, redact_secrets, train_markov_models
 from railyard.llm.staging import staged, table
@@ -24,8 +24,8 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return docs.join(apply_quality_rules(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Drop documents that the quality rules reject, and lines that many documents of a source share."""
+    return measured(clean_documents(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
