@@ -186,15 +186,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = staged(texts.mapInArrow(index, "id long, n long, one long, two long, entries array<long>, counts binary"),
                   "shingle-index")
     equal = rows.groupBy("n", "one", "two").agg(F.min("id").alias("first"), F.any_value("entries").alias("entries"))
-    posted = equal.select("first", "n", F.explode("entries").alias("entry"))
+    # Dealt by entry once, for the counts and for the join with them.
+    posted = equal.select("first", "n", F.explode("entries").alias("entry")).repartition("entry")
     shared = posted.groupBy("entry").agg(F.count("*").alias("k"), F.min("first").alias("hub"), F.min("n").alias("low"),
                                          F.max("n").alias("high"))
     shared = shared.where((F.col("k") > 2) | (F.col("k") == 2) & (100 * F.col("low") >= percent * F.col("high")))
-    under = posted.join(shared, "entry").select("hub", F.col("first").alias("id")).distinct()
-    described = under.join(rows.select("id", "n", "counts"), "id").select("hub", "id", "n", "counts")
+    under = posted.join(shared, "entry").select("hub", F.col("first").alias("id"), "n").distinct()
+    described = under.join(rows.select("id", "counts"), "id").select("hub", "id", "n", "counts")
     members = staged(described.repartition("hub").sortWithinPartitions("hub").mapInArrow(possible, "hub long, id long"),
                      "candidates")
-    labels = components(verified_links(texts, members, words, percent))
+    labels = components(verified_links(texts, staged(widest_groups(members), "groups"), words, percent))
     first = equal.select("n", "one", "two", "first")
     return (rows.select("id", "n", "one", "two").join(first, ["n", "one", "two"])
             .join(labels.withColumnRenamed("id", "first"), "first", "left")
@@ -202,6 +203,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     F.coalesce("component", "first").alias("component_id")))
 
 
+def widest_groups(members: DataFrame) -> DataFrame:
+    """``members`` (hub, id) without the groups that lie whole in the group of a smaller hub.
+
+    Near copies share many index entries and meet under several hubs; all
+    pairs of a group that is left out are compared in the one that holds it.
+    """
+    outer = members.groupBy(F.col("id").alias("hub")).agg(F.min("hub").alias("outer")).where("outer < hub")
+    held = members.select(F.col("hub").alias("outer"), "id", F.lit(1).alias("held"))
+    inside = (members.join(outer, "hub").join(held, ["outer", "id"], "left")
+              .groupBy("hub").agg((F.count("*") == F.count("held")).alias("whole")).where("whole"))
+    return members.join(inside, "hub", "left_anti")
+
+
 def verified_links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that connect all truly similar documents under one ``hub``, as ``a`` and ``b``.
 
@@ -237,7 +251,9 @@ def verified_links(texts: DataFrame, members: DataFrame, words: int, percent: in
     blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = members.join(blocks, "hub").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    keyed = paired.select(F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "id")
+    # Written, so that its size is known: while it is small, Spark sends it to the sets instead of shuffling them.
+    keyed = staged(paired.select(F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "id"),
+                   "compared")
     dealt = keyed.join(needed, "id").select("key", "id", "codes").repartition("key").sortWithinPartitions("key")
     return dealt.mapInArrow(compare, "a long, b long")
 
