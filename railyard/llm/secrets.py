@@ -8,8 +8,10 @@ secret when the log-likelihood ratio of the two is high enough.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +99,18 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def overlaps(spans: list[tuple]) -> Callable[[int, int], bool]:
+    """A test of whether a stretch of text overlaps one of ``spans`` (kind, start, end)."""
+    spans = sorted(spans, key=lambda s: s[1])
+    starts, reach = [s[1] for s in spans], list(accumulate((s[2] for s in spans), max))
+
+    def test(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return test
+
+
 def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Samples for the models from documents: what the patterns match is secret, the rest of the text is not."""
 
@@ -133,10 +147,9 @@ def find_secrets(docs: DataFrame, models: MarkovModels, id_col: str = "doc_id",
             rows = []
             for text in batch.column(1).to_pylist():
                 spans = pattern_spans(text or "")
-                taken = list(spans)
+                taken = overlaps(spans)
                 for m in TOKEN.finditer(text or ""):
-                    if (all(m.end() <= a or m.start() >= b for _, a, b in taken)
-                            and models.score(m[0]) >= least_evidence):
+                    if not taken(*m.span()) and models.score(m[0]) >= least_evidence:
                         spans.append(("random", *m.span()))
                 spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
                 rows.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
