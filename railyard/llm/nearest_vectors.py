@@ -29,6 +29,13 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def once_each(rows: pd.DataFrame) -> pd.DataFrame:
+    """``rows`` with every id once; of different vectors under one id, the first by components stays."""
+    if rows["id"].is_unique:
+        return rows
+    return rows.assign(parts=rows["v"].map(tuple)).sort_values(["id", "parts"]).drop_duplicates("id")
+
+
 def permutation_places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Place of each pivot (row) in the order in which each vector (column) sees the pivots, nearest first."""
     order = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")
@@ -72,24 +79,26 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
     them equally long for the index without changing inner products.
 
     Returns ``query_id``, ``rank`` from 1, the id as ``vec_id``, and ``score``;
-    ties go to the smaller id.  Rows with a null id, and vectors that are null,
-    zero, not finite or of another size than the pivots, take no part.
+    ties go to the smaller id.  Repeated ids count once.  Rows with a null id,
+    and vectors that are null, zero, not finite or of another than the most
+    common size, take no part.
     """
     rows = vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
         is_query.alias("is_query"))
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(n_pivots).select("v").toPandas()["v"]
-    size = len(sample[0]) if len(sample) else 0
+    common = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    size = common["size"] if common else 0
     rows = rows.where(F.size("v") == size)
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(n_pivots).select("v").toPandas()["v"]
     length = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     longest, total, asked = rows.agg(F.max(length), F.count("*"), F.count_if("is_query")).first()
     blocks, chunks = max(1, math.ceil(total / BLOCK_ROWS)), max(1, math.ceil(asked / QUERY_ROWS))
-    kept = [np.asarray(v) for v in sample if len(v) == size]
-    pivots = np.array([np.append(v, math.sqrt(max(0.0, longest - v @ v))) for v in kept]).reshape(-1, size + 1)
+    pivots = np.array([np.append(v, math.sqrt(max(0.0, longest - v @ v))) for v in map(np.asarray, sample)]).reshape(-1, size + 1)
 
     def search(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if index.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        index, queries = once_each(index), once_each(queries)  # rows of one id are dealt alike
         return search_block(index["id"].to_numpy(), np.stack(index["v"]), queries["id"].to_numpy(),
                             np.stack(queries["v"]), pivots, longest, k, near_pivots, share, least)
 
