@@ -200,21 +200,22 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
 
 
 def decode_texts(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """Texts of encoded rows, as ``text``; null ids give an empty text."""
+    """Decode encoded rows: returns the id, the ids and ``text``; null ids give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(load_pieces(model_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [decode(ids.values.to_numpy(), shared.value).decode("utf-8", "replace") if ids.is_valid else ""
                      for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
 
     rows = encoded.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).alias("ids"))
-    return rows.mapInArrow(run, "id long, text string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, "id long, ids array<int>, text string").withColumnsRenamed({"id": id_col, "ids": ids_col})
 
 
 def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
-    """Piece ids of every document."""
+    """Piece ids of every document, and the digest of the text that they decode to."""
     file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_texts(table(spark, root, "documents"), file)
-    return encoded.withColumn("n_pieces", F.size("ids").cast("long"))
+    decoded = decode_texts(encode_texts(table(spark, root, "documents"), file), file)
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
