@@ -29,8 +29,8 @@ FREQUENT = 1 << 19
 BLOCK = 512
 TEXT_BYTES = 1 << 20
 CELLS = 1 << 22
-#: Numbers in the short description of a set.
-COUNTS = 128
+#: Numbers in the short description of a set: a quarter of its shingles, rounded up to a power of two in these bounds.
+LEAST_COUNTS, MOST_COUNTS = 128, 1 << 16
 
 
 class SizeClasses:
@@ -94,23 +94,30 @@ def frequent_shingles(texts: DataFrame, words: int, least: int = 16) -> np.ndarr
 
 
 def short_counts(codes: np.ndarray) -> bytes:
-    """How many shingles fall into each of ``COUNTS`` cells, 255 at most.
+    """How many shingles fall into each of a number of cells, 255 at most.
 
     The differences of two sets' counts add up to no more shingles than the
-    sets differ in.
+    sets differ in.  With too few cells for their size, unlike sets would have
+    like counts, so larger sets get more cells.
     """
-    cells = ((codes >> np.uint64(40)) % np.uint64(COUNTS)).astype(np.int64)
-    return np.minimum(np.bincount(cells, minlength=COUNTS), 255).astype(np.uint8).tobytes()
+    width = min(max(1 << (max(1, len(codes) // 4) - 1).bit_length(), LEAST_COUNTS), MOST_COUNTS)
+    cells = ((codes >> np.uint64(40)) % np.uint64(width)).astype(np.int64)
+    return np.minimum(np.bincount(cells, minlength=width), 255).astype(np.uint8).tobytes()
 
 
-def may_link(sizes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+def may_link(sizes: np.ndarray, counts: list[bytes], percent: int) -> np.ndarray:
     """Which sets of a group may be similar to another one of it, judged by their short counts."""
-    counts, possible = counts.astype(np.int16), np.zeros(len(sizes), bool)
-    for k in range(len(sizes) - 1):
-        apart = np.abs(counts[k + 1:] - counts[k]).sum(axis=1)
-        near = (100 + percent) * apart <= (100 - percent) * (sizes[k + 1:] + sizes[k])
-        possible[k] |= near.any()
-        possible[k + 1:] |= near
+    widths, possible = np.array([len(c) for c in counts]), np.zeros(len(sizes), bool)
+    for width in np.unique(widths):
+        # Sets with more cells than this add theirs up to as many.
+        at = np.flatnonzero(widths >= width)
+        at = at[np.argsort(widths[at], kind="stable")]
+        folded = np.stack([np.frombuffer(counts[i], np.uint8).reshape(-1, width).sum(axis=0, dtype=np.int32) for i in at])
+        for k in range(min(np.count_nonzero(widths == width), len(at) - 1)):
+            apart = np.abs(folded[k + 1:] - folded[k]).sum(axis=1)
+            near = (100 + percent) * apart <= (100 - percent) * (sizes[at[k + 1:]] + sizes[at[k]])
+            possible[at[k]] |= near.any()
+            possible[at[k + 1:]] |= near
     return possible
 
 
@@ -178,23 +185,26 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches):
-            if len(group) <= BLOCK:  # larger groups are compared in blocks anyway
-                counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint8).reshape(-1, COUNTS)
-                group = group.filter(pa.array(may_link(group.column("n").to_numpy(), counts, percent)))
-            yield from group.select(["hub", "id"]).to_batches()
+            near = may_link(group.column("n").to_numpy(), group.column("counts").to_pylist(), percent)
+            yield from group.filter(pa.array(near)).select(["hub", "id"]).to_batches()
 
     rows = staged(texts.mapInArrow(index, "id long, n long, one long, two long, entries array<long>, counts binary"),
                   "shingle-index")
     equal = rows.groupBy("n", "one", "two").agg(F.min("id").alias("first"), F.any_value("entries").alias("entries"))
-    # Dealt by entry once, for the counts and for the join with them.
-    posted = equal.select("first", "n", F.explode("entries").alias("entry")).repartition("entry")
+    # Dealt by entry once, for the counts and for the join with them.  The join looks for nulls only on its own
+    # side, so without the same condition on both, Spark would deal the entries twice.
+    posted = (equal.select("first", "n", F.explode("entries").alias("entry")).where("entry IS NOT NULL")
+              .repartition("entry"))
     shared = posted.groupBy("entry").agg(F.count("*").alias("k"), F.min("first").alias("hub"), F.min("n").alias("low"),
                                          F.max("n").alias("high"))
     shared = shared.where((F.col("k") > 2) | (F.col("k") == 2) & (100 * F.col("low") >= percent * F.col("high")))
-    under = posted.join(shared, "entry").select("hub", F.col("first").alias("id"), "n").distinct()
-    described = under.join(rows.select("id", "counts"), "id").select("hub", "id", "n", "counts")
-    members = staged(described.repartition("hub").sortWithinPartitions("hub").mapInArrow(possible, "hub long, id long"),
-                     "candidates")
+    under = staged(posted.join(shared, "entry").select("hub", F.col("first").alias("id"), "n").distinct(), "entry-groups")
+    # Larger groups are compared in blocks anyway; only small ones are read whole by one task.
+    large = under.groupBy("hub").count().where(F.col("count") > BLOCK).select("hub")
+    described = (under.join(large, "hub", "left_anti").join(rows.select("id", "counts"), "id")
+                 .select("hub", "id", "n", "counts").repartition("hub").sortWithinPartitions("hub"))
+    members = staged(described.mapInArrow(possible, "hub long, id long")
+                     .union(under.join(large, "hub", "left_semi").select("hub", "id")), "candidates")
     labels = components(verified_links(texts, staged(widest_groups(members), "groups"), words, percent))
     first = equal.select("n", "one", "two", "first")
     return (rows.select("id", "n", "one", "two").join(first, ["n", "one", "two"])
