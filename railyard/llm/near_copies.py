@@ -29,7 +29,7 @@ FREQUENT = 1 << 19
 BLOCK = 512
 TEXT_BYTES = 1 << 20
 CELLS = 1 << 22
-#: Numbers in the short description of a set: a quarter of its shingles, rounded up to a power of two in these bounds.
+#: Bounds of how many numbers the short description of a set has.
 LEAST_COUNTS, MOST_COUNTS = 128, 1 << 16
 
 
@@ -93,14 +93,16 @@ def frequent_shingles(texts: DataFrame, words: int, least: int = 16) -> np.ndarr
     return np.sort(top["code"].to_numpy(np.int64).view(np.uint64))
 
 
-def short_counts(codes: np.ndarray) -> bytes:
+def short_counts(codes: np.ndarray, percent: int) -> bytes:
     """How many shingles fall into each of a number of cells, 255 at most.
 
     The differences of two sets' counts add up to no more shingles than the
     sets differ in.  With too few cells for their size, unlike sets would have
-    like counts, so larger sets get more cells.
+    like counts, so there are half as many cells, rounded up to a power of two,
+    as shingles in which two similar sets of this size can differ.
     """
-    width = min(max(1 << (max(1, len(codes) // 4) - 1).bit_length(), LEAST_COUNTS), MOST_COUNTS)
+    half = max(1, len(codes) * (100 - percent) // (100 + percent))
+    width = min(max(1 << (half - 1).bit_length(), LEAST_COUNTS), MOST_COUNTS)
     cells = ((codes >> np.uint64(40)) % np.uint64(width)).astype(np.int64)
     return np.minimum(np.bincount(cells, minlength=width), 255).astype(np.uint8).tobytes()
 
@@ -180,7 +182,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(size), pa.array(np.where(size, one, ids)),
                      pa.array(np.where(size, two, 0)), pa.array(entries, pa.list_(pa.int64())),
-                     pa.array([short_counts(s) for s in sets], pa.binary())],
+                     pa.array([short_counts(s, percent) for s in sets], pa.binary())],
                     ["id", "n", "one", "two", "entries", "counts"])
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

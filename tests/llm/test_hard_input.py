@@ -25,11 +25,11 @@ def test_short_counts_keep_similar_sets_and_rule_out_long_unlike_ones():
     def drawn(n: int) -> np.ndarray:
         return np.unique(chance.integers(1, 1 << 63, n).astype(np.uint64))
 
-    base = drawn(8200)
-    # Around 8192 shingles, similar sets have different numbers of cells.
-    near = [base, base[:8190], np.unique(np.concatenate([base[900:], drawn(40)])), base[:7000]]
-    sets = [*near, *(drawn(n) for n in (8200, 8100, 3000, 20000, 40, 1))]
-    counts = [short_counts(s) for s in sets]
+    base = drawn(9300)
+    # Around 9216 shingles, similar sets have different numbers of cells.
+    near = [base, base[:9210], np.unique(np.concatenate([base[900:], drawn(40)])), base[:8000]]
+    sets = [*near, *(drawn(n) for n in (9300, 9100, 3000, 20000, 40, 1))]
+    counts = [short_counts(s, 80) for s in sets]
     assert len({len(c) for c in counts}) > 3 and min(map(len, counts)) == LEAST_COUNTS
     possible = may_link(np.array([len(s) for s in sets]), counts, 80)
     linked = [any(similarity(a, b) >= 80 for j, b in enumerate(sets) if i != j) for i, a in enumerate(sets)]
