@@ -34,10 +34,11 @@ from railyard.llm.token_counts import slices
 BLOCK = 1 << 15
 #: Linked pairs that close a block early, and pairs that wait uncompressed.
 BLOCK_PAIRS, WAITING = 2 << 20, 1 << 19
-#: Distinct stretches of text that a task remembers, and bytes of text that are cut and encoded together.
-REMEMBERED, TOGETHER = 100_000, 1 << 20
-#: Neither tokenizer has a token that begins in ink and goes on past a space or line end.
-STRETCHES = re.compile(r"(?<=\S)(?=[ \n])")
+#: Distinct stretches of text that a task remembers, their characters, and bytes of text that are cut and encoded together.
+REMEMBERED, CHARACTERS, TOGETHER = 400_000, 4 << 20, 1 << 20
+#: Neither tokenizer has a token that begins in ink and goes on past a space or line end.  A last
+#: single space stays with the ink before it, because the model puts no space before an empty text.
+STRETCHES = re.compile(r"(?<=\S)(?=\n| [\s\S])")
 B_BITS = 16
 
 BLOCKS = ("block long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -89,6 +90,7 @@ class Aligner:
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
         self.size_a, self.size_b = (np.array([*map(len, x)]) for x in (self.bytes_a, self.bytes_b))
         self.known: dict[str, Stretch | None] = {}
+        self.characters = 0
 
     def encode(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of both tokenizers for stretches that begin with a space or line end."""
@@ -132,14 +134,20 @@ class Aligner:
             (part, Stretch(n_a[k], n_b[k], n_groups[k], "".join(shown[firsts[k]:firsts[k + 1]]), pairs[cuts[k]:cuts[k + 1]]))
             for k, part in enumerate(parts))
 
+    def forget(self) -> None:
+        """Free the memory of all stretches."""
+        self.known.clear()
+        self.characters = 0
+
     def documents(self, texts: list[str | None]) -> Iterator[list[Stretch]]:
         """All stretches of each text behind a space; none for an empty text or one that a tokenizer changes."""
         cut = [STRETCHES.split(" " + text) if text else [] for text in texts]
         distinct = set(chain.from_iterable(cut))
         new = [p for p in distinct if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) + len(new) > REMEMBERED or self.characters + sum(map(len, new)) > CHARACTERS:
+            self.forget()
             new = list(distinct)
+        self.characters += sum(map(len, new))
         if new:
             self.learn(new)
         for parts in cut:
@@ -256,7 +264,7 @@ def aligned_blocks(docs: DataFrame, file_a: str, file_b: str, id_col: str = "doc
                 if len(found) == BLOCK or index.n_merged >= BLOCK_PAIRS:
                     yield from close()
                     block, index, found = block + 1, PairIndex(), []
-        aligner.known.clear()
+        aligner.forget()
         if found:
             yield from close()
 

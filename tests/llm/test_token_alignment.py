@@ -14,7 +14,7 @@ from railyard.llm.token_alignment import align_tokens, aligned_blocks, pair_coun
 DOCS = "doc_id long, text string, block long, pair string, n_a string"
 TEXTS = ["Two words", "Two words", "two  words \n and a line\nnext\tone, it's <|endoftext|> <s>", None, "", " ", "\n\n a\n",
          "naïve 漢字 😀 x 　 y", "a▁b changed by one tokenizer", "\x00 odd \x1c signs \x85 z", "x" * 3000,
-         "don't stop. Two words, two lines.\n" * 300, " lead and trail  "]
+         "don't stop. Two words, two lines.\n" * 300, " lead and trail  ", "one space at the end ", "line\n "]
 
 
 def files() -> tuple[str, str]:
