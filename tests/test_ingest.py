@@ -94,3 +94,11 @@ def test_delay_reports_cleaning(spark):
     assert out[1].cause == "Weather" and out[2].cause == "Crew Delay"
     assert out[3].cause is None and out[4].cause is None and out[5].cause is None
     assert len(out[2].remarks) == 20000 and out[3].remarks == "ünïcødé 文字"
+
+
+def test_upsert_needs_no_broadcast(spark, sf001):
+    """A merge of two feeds of any size is one shuffle; joins that Spark guesses small would hold all trains in memory."""
+    feed = read_table(spark, sf001, "departures")
+    merged, rejected = upsert_departures(*split_current(current_messages(feed)), feed)
+    for table in (merged, rejected):
+        assert "Join" not in table._jdf.queryExecution().executedPlan().toString()
