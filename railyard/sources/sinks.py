@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from railyard.sources.tables import CSV_OPTIONS
 
+#: Rows of a CSV file.  One task reads a whole file, because quoted fields may hold line ends.
+CSV_ROWS = 500_000
+
 WRITE_MODES = ("errorifexists", "overwrite", "append", "ignore")
 
 
@@ -25,6 +28,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     elif fmt == "csv":
         opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("mode", "multiLine")}
         # An empty string is written quoted so that it reads back as "" and not as null.
-        writer.options(**opts).option("emptyValue", '""').option("quoteAll", "false").csv(path)
+        writer.options(**opts).option("emptyValue", '""').option("quoteAll", "false") \
+            .option("maxRecordsPerFile", CSV_ROWS).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")

@@ -9,6 +9,7 @@ import pytest
 
 from railyard.plans import jobs
 from railyard.schema import DEPARTURES, SCHEMAS
+from railyard.sources import sinks
 from railyard.sources.sinks import write_table
 from railyard.sources.tables import read_csv, read_departures_csv, read_table
 
@@ -86,3 +87,12 @@ def test_ingest_job_writes_clean_and_quarantine(spark, odd, scratch):
     assert as_rows(back.collect()) == as_rows(clean.collect())
     pruned = back.where("date = DATE'2024-06-01'")
     assert "PartitionFilters: [isnotnull(date" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_csv_tables_are_split_into_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_ROWS", 2)
+    df = _awkward(spark).coalesce(1)
+    path = os.path.join(scratch, "split")
+    write_table(df, path, "csv")
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 2
+    assert as_rows(read_departures_csv(spark, path).collect(), 12) == as_rows(df.collect(), 12)
