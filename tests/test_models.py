@@ -61,6 +61,24 @@ def test_demand_forest_beats_the_mean_and_stays_in_range(small, spark):
     assert [r["rank"] for r in imp] == list(range(1, 9))
 
 
+def test_demand_forest_learns_from_rows_gathered_by_equal_features(spark, monkeypatch):
+    monkeypatch.setattr(demand, "POINTS", 1)
+    dep = departure_rows(spark, [{"departure_hour": h, "passenger_count": 100 * h + i}
+                                 for h in (6, 7, 8) for i in range(40)])
+    points, rows = demand.training_points(dep)
+    found = {r.departure_hour: (r.passenger_count, r.weight) for r in points.collect()}
+    assert rows == 120 and points.count() == 3
+    assert found == {h: (100 * h + 19.5, 40.0) for h in (6, 7, 8)}
+
+
+def test_demand_forest_keeps_few_feature_sets_apart_for_its_samples(spark):
+    dep = departure_rows(spark, [{"passenger_count": 300 + i} for i in range(200)])
+    points, _ = demand.training_points(dep)
+    assert points.count() >= 199
+    scores = demand.predict_demand(demand.fit_demand_model(dep, numTrees=5, maxDepth=2), dep)
+    assert scores.where("predicted_demand NOT BETWEEN 300 AND 499").count() == 0
+
+
 def test_saved_models_score_identically(small, spark, scratch):
     _, dep, models = small
     models.demand.save(os.path.join(scratch, "demand"))
