@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from railyard.operators import ingest
 from railyard.operators.ingest import (
     clean_delay_reports, clean_departures, current_messages, quarantine_departures, split_current,
     upsert_departures,
@@ -102,3 +103,12 @@ def test_upsert_needs_no_broadcast(spark, sf001):
     merged, rejected = upsert_departures(*split_current(current_messages(feed)), feed)
     for table in (merged, rejected):
         assert "Join" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_feeds_are_sorted_in_more_and_smaller_parts(spark, monkeypatch):
+    feed = departure_rows(spark, [{"train_id": i % 600, "loaded_at": dt.datetime(2024, 1, 1 + i // 600)}
+                                  for i in range(1200)])
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 40)
+    clean = clean_departures(feed)
+    assert clean.rdd.getNumPartitions() == 30
+    assert {(r.train_id, r.loaded_at.day) for r in clean.collect()} == {(i, 2) for i in range(600)}
