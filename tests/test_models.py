@@ -79,6 +79,12 @@ def test_demand_forest_keeps_few_feature_sets_apart_for_its_samples(spark):
     assert scores.where("predicted_demand NOT BETWEEN 300 AND 499").count() == 0
 
 
+def test_large_training_tables_get_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 10)
+    laid_out = features.stable_layout(departure_rows(spark, [{} for _ in range(200)]))
+    assert laid_out.rdd.getNumPartitions() == 20 and laid_out.count() == 200
+
+
 def test_saved_models_score_identically(small, spark, scratch):
     _, dep, models = small
     models.demand.save(os.path.join(scratch, "demand"))
